@@ -10,7 +10,7 @@ from ..operators import splits
 from ..operators import web as W
 from ..session import work_path
 from ..sources.tables import Tables
-from ..sources.text import write_csv
+from ..sources.text import read_terms, write_csv, write_lines
 
 
 def content_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +23,16 @@ def taxonomy_string(spark: SparkSession, folder: str) -> DataFrame:
     return L.taxonomy_string(Tables(spark, folder).taxonomy_terms)
 
 
+def taxonomy_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the taxonomy as a headerless UTF-8 line file in line order, then load it back.
+
+    Loading drops lines that are blank after trimming and keeps the others exactly, numbered from 1.
+    """
+    path = work_path(spark, "taxonomy-file")
+    write_lines(Tables(spark, folder).taxonomy_terms, "term", "line_no", path)
+    return read_terms(spark, path)
+
+
 def build_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """One classification prompt per distinct content key."""
     t = Tables(spark, folder)
@@ -105,6 +115,10 @@ TAXONOMY_STRING_SQL = f"""
 SELECT string_agg(term, '|' ORDER BY line_no) AS terms, CAST(count(*) AS INTEGER) AS n_terms FROM ({_KEPT_TERMS})
 """
 
+TAXONOMY_FILE_ROUND_TRIP_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS pos, term FROM ({_KEPT_TERMS})
+"""
+
 BUILD_PROMPTS_SQL = f"""
 WITH t AS (SELECT string_agg(term, '|' ORDER BY line_no) AS terms FROM ({_KEPT_TERMS})),
 c AS (SELECT DISTINCT domain || '|' || site_name AS content FROM site_domains

@@ -6,6 +6,7 @@ from propflow.plans import labelling as L
 from propflow.plans import reports as R
 
 CASES = [
+    (L.taxonomy_file_round_trip, L.TAXONOMY_FILE_ROUND_TRIP_SQL),
     (L.content_keys, L.CONTENT_KEYS_SQL),
     (L.taxonomy_string, L.TAXONOMY_STRING_SQL),
     (L.build_prompts, L.BUILD_PROMPTS_SQL),
