@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import utc_date
 from ..operators.behaviour import clean_touches
 from ..session import work_path
+from .files import parquet_stream
 
 KEYS = ["uid", "action", "product_line", "day"]
 _STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,16 +45,7 @@ def run_daily_touch_counts(spark: SparkSession, source: str, out: str, files_per
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_PROVIDER)
-    batch = spark.read.parquet(source)
-    reader = spark.readStream.schema(batch.schema).option("maxFilesPerTrigger", files_per_batch)
-    files = batch.inputFiles()
-    source = source.rstrip("/")
-    if len(files) == 1 and files[0].rstrip("/").endswith(source.split("://")[-1]):
-        # a single-file table: stream its folder, restricted to that file name
-        parent, name = source.rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).parquet(parent)
-    else:
-        stream = reader.parquet(source)
+    stream = parquet_stream(spark, source, files_per_batch)
     updates = f"{out}/updates"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, duck
 from propflow.session import work_path
@@ -38,3 +39,29 @@ def test_copies_across_batches_count_once(spark, tmp_path):
     got = {(r.uid, r.action, r.product_line, str(r.day)): r.touches
            for r in S.run_daily_touch_counts(spark, src, out).collect()}
     assert got == {("u1", "send", "insure", "2025-06-01"): 2, ("u2", "click", "loan", "1970-01-01"): 1}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_label_stream_equals_batch_sql(spark, folder):
+    from propflow.streaming import labels as LS
+
+    path = data_dir(folder)
+    assert_same(LS.stream_label_answers(spark, path), duck(path), LS.STREAM_LABEL_ANSWERS_SQL)
+
+
+def test_label_stream_keeps_latest_across_batches(spark, tmp_path):
+    from propflow.streaming import labels as LS
+
+    # made-up answers: the later answer for "a|A" arrives first, the older one in a second file
+    schema = "content string, result string, error string, answered_at string, attempt int"
+    first = [("a|A", "sports news", None, "2025-06-02 00:00:00", 1), ("b|B", None, "timeout", "2025-06-02 00:00:00", 1)]
+    second = [("a|A", "finance", None, "2025-06-01 00:00:00", 1), ("b|B", "finance sports", None, "2025-06-01 00:00:00", 2)]
+    src = str(tmp_path / "answers")
+    for rows, mode in ((first, "overwrite"), (second, "append")):
+        df = spark.createDataFrame(rows, schema).withColumn("answered_at", F.to_timestamp("answered_at"))
+        df.coalesce(1).write.mode(mode).parquet(src)
+    out = work_path(spark, "label-stream-order")
+    got = {r.content: (r.result, r.category) for r in LS.run_label_stream(spark, src, ["sports", "finance"], out).collect()}
+    assert got == {"a|A": ("sports news", "sports"), "b|B": ("finance sports", "finance|sports")}
+    again = {r.content: (r.result, r.category) for r in LS.run_label_stream(spark, src, ["sports", "finance"], out).collect()}
+    assert again == got
