@@ -73,3 +73,32 @@ def test_transform_save_load_is_a_pipeline(spark):
     path = work_path(spark, "transform-test")
     TR.fit_feature_transform(snap, FeatureSpec()).write().save(path)
     assert isinstance(PipelineModel.load(path), PipelineModel)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_mlp_classifier(spark, folder):
+    out = work_path(spark, "mlp-test")
+    preds = M.train_mlp_classifier(spark, data_dir(folder), out)
+    assert [f.name for f in preds.schema.fields] == ["vec_id", "label", "predicted", "p_max"]
+    rows = preds.collect()
+    emb = spark.read.parquet(f"{data_dir(folder)}/embeddings.parquet").filter("embedding IS NOT NULL AND label IS NOT NULL")
+    n = emb.count()
+    assert 0.15 * n <= len(rows) <= 0.25 * n
+    assert len({r.vec_id for r in rows}) == len(rows)
+    assert all(0.1 - 1e-9 <= r.p_max <= 1.0 and 0 <= r.predicted < 10 for r in rows)
+    m = spark.read.parquet(f"{out}/metrics").first()
+    assert m.n_test == len(rows)
+    assert math.isfinite(m.cross_entropy) and m.cross_entropy > 0
+    assert m.accuracy == pytest.approx(sum(r.predicted == r.label for r in rows) / len(rows))
+    from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+    assert MultilayerPerceptronClassificationModel.load(f"{out}/model").getLayers()[1:] == [300, 100, 10]
+
+
+def test_mlp_argmax_takes_lowest_class_on_ties(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from propflow.operators import mlp as MLP
+
+    df = spark.createDataFrame([(1, 2, Vectors.dense([0.4, 0.4, 0.2]))], ["k", "label", "probability"])
+    r = MLP.predictions(df, "k").first()
+    assert (r.predicted, r.p_max, r.p_label) == (0, 0.4, 0.2)
