@@ -102,3 +102,44 @@ def test_mlp_argmax_takes_lowest_class_on_ties(spark):
     df = spark.createDataFrame([(1, 2, Vectors.dense([0.4, 0.4, 0.2]))], ["k", "label", "probability"])
     r = MLP.predictions(df, "k").first()
     assert (r.predicted, r.p_max, r.p_label) == (0, 0.4, 0.2)
+
+
+def test_wide_deep_gradient_matches_finite_differences():
+    import numpy as np
+
+    from propflow.operators import widedeep as WD
+
+    rng = np.random.default_rng(0)
+    xw, xd, y = rng.normal(size=(7, 3)), rng.normal(size=(7, 4)), rng.normal(size=7)
+    p = WD.init_params(3, 4, seed=1)
+    _, g = WD.gradient_sums(p, xw, xd, y)
+    for k in ("w1", "b2", "v", "u", "c"):
+        flat = p[k].ravel()
+        for i in (0, flat.size - 1):
+            up = {**p, k: p[k].copy()}
+            dn = {**p, k: p[k].copy()}
+            up[k].ravel()[i] += 1e-6
+            dn[k].ravel()[i] -= 1e-6
+            num = (WD.gradient_sums(up, xw, xd, y)[0] - WD.gradient_sums(dn, xw, xd, y)[0]) / 2e-6
+            assert g[k].ravel()[i] == pytest.approx(num, rel=1e-4, abs=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_aux_wide_deep_beats_mean(spark, folder):
+    out = work_path(spark, "aux-test")
+    preds = M.train_aux_wide_deep(spark, data_dir(folder), out)
+    assert [f.name for f in preds.schema.fields] == ["uid", "target", "pred_main", "pred_aux"]
+    snap = spark.read.parquet(f"{data_dir(folder)}/user_snapshot.parquet")
+    test_ids = {r.uid for r in preds.select("uid").collect()}
+    rows = snap.filter("avg_price IS NOT NULL AND NOT isnan(avg_price)").select("uid", "avg_price").collect()
+    train_y = [r.avg_price for r in rows if r.uid not in test_ids]
+    test = preds.collect()
+    assert 0.15 * len(rows) <= len(test) <= 0.25 * len(rows)
+    mean = sum(train_y) / len(train_y)
+    base = math.sqrt(sum((r.target - mean) ** 2 for r in test) / len(test))
+    rmse = math.sqrt(sum((r.target - r.pred_main) ** 2 for r in test) / len(test))
+    assert rmse <= 1.05 * base
+    m = spark.read.parquet(f"{out}/metrics").first()
+    assert m.rmse_main == pytest.approx(rmse)
+    names = {r.name for r in spark.read.parquet(f"{out}/model").collect()}
+    assert {"w1", "v", "u", "stat:score_3", "stat:target"} <= names
