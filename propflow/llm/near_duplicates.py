@@ -132,7 +132,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80) ->
     families = connected_components(spark, buckets.join(centres, "band").select("node", "centre"))
 
     families = families.union(families.select("component", "component").distinct())
-    texts = docs.join(families, F.col("doc_id") == F.col("node")).select("component", "doc_id", "text").dropDuplicates(["doc_id"])
+    texts = docs.join(families.hint("merge"), F.col("doc_id") == F.col("node")).select("component", "doc_id", "text").dropDuplicates(["doc_id"])
     texts = cut_lineage(spark, texts, "families")
     blocks = texts.groupBy("component").agg(F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES).alias("blocks"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
