@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_instant, compact_date, days_before, instant_lit, utc_date
@@ -261,3 +261,35 @@ def funnel_labels(user_snapshot: DataFrame, conversions: DataFrame, as_of=DEFAUL
         user_snapshot.select("uid").join(flags, "uid", "left")
         .select("uid", *[F.coalesce(F.col(s), F.lit(0)).alias(s) for s in FUNNEL_STAGES])
     )
+
+
+def attribute_conversions(conversions: DataFrame, touches: DataFrame, lookback_days: int = 30) -> DataFrame:
+    """Every distinct conversion with the user's last touch in the ``lookback_days`` before it.
+
+    Both logs are cut into periods of that length, and a touch also stands in the next period.  So a
+    running maximum within (user, period) finds it, and a user with very many rows is spread over periods.
+    """
+    stage = F.lower(F.trim("stage"))
+    events = conversions.select("uid", stage.alias("stage"), "event_ts").filter(F.col("stage").isin("regged", "ordered", "paid")).distinct()
+    length = lookback_days * 86_400_000_000
+    period = lambda ts: F.floor(F.unix_micros(ts) / length)
+    touch = F.struct("ts", "touch_id", "action", "channel", "product_code").alias("touch")
+    seen = touches.filter(F.col("uid").isNotNull()).select("uid", F.lit(None).cast("string").alias("stage"), F.col("ts").alias("at"), touch)
+    seen = seen.withColumn("period", F.explode(F.array(period("at"), period("at") + 1)))
+    asked = events.select("uid", "stage", F.col("event_ts").alias("at"), F.lit(None).cast(seen.schema["touch"].dataType).alias("touch"), period("event_ts").alias("period"))
+    # A conversion comes before the touches of its own instant.
+    order = Window.partitionBy("uid", "period").orderBy("at", F.col("stage").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    last = seen.unionByName(asked).withColumn("last", F.max("touch").over(order)).filter(F.col("stage").isNotNull())
+    recent = F.when(F.unix_micros("last.ts") >= F.unix_micros("at") - length, F.col("last"))
+    return last.withColumn("last", recent).select(
+        "uid", "stage", F.col("at").alias("event_ts"), F.col("last.touch_id").alias("touch_id"), F.col("last.ts").alias("touch_ts"),
+        "last.action", "last.channel", "last.product_code")
+
+
+def daily_new_old_users(visits: DataFrame) -> DataFrame:
+    """Per day, the users whose first visit of all falls on it, and the other users that visit."""
+    days = visits.filter(F.col("uid").isNotNull()).select("uid", F.date_format("ts", "yyyyMMdd").cast("int").alias("p_date")).distinct()
+    new = days.groupBy("uid").agg(F.min("p_date").alias("p_date")).groupBy("p_date").agg(F.count("*").alias("new_users"))
+    all_ = days.groupBy("p_date").agg(F.count("*").alias("users"))
+    first = F.coalesce("new_users", F.lit(0))
+    return all_.join(new, "p_date", "left").select("p_date", first.alias("new_users"), (F.col("users") - first).alias("old_users"))

@@ -7,6 +7,9 @@ per distinct category value) ever reach the driver or a broadcast.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 import math
 from itertools import combinations
 
@@ -106,72 +109,55 @@ def _numeric_long(df: DataFrame, cols) -> DataFrame:
     return vals.filter(_present(F.col("v")))
 
 
-def exact_lower_medians(df: DataFrame, cols=NUMERIC_COLUMNS, small: int = 10_000, accuracy: int = 100_000) -> dict:
+def exact_lower_medians(df: DataFrame, cols=NUMERIC_COLUMNS, small: int = 10_000, splits: int = 32) -> dict:
     """Per column, the smallest present value v with at least half of the present values <= v.
 
-    Missing values (null, NaN, 0) are excluded.  The search narrows an open interval around the
-    target rank with approximate quantiles and exact counts, so no column is ever sorted whole:
-    once an interval holds at most ``small`` values they are ranked exactly.
+    Missing values (null, NaN, 0) are excluded; a column without present values gets None.  Each round
+    cuts the open interval around the target rank at approximate quantiles, which are values of the
+    column, counts exactly how many values lie between and on them, and keeps the part that holds the
+    rank.  So every round shrinks the interval, and once it has at most ``small`` values they are ranked.
     """
     vals = _numeric_long(df, cols)
     stats = vals.groupBy("col_name").agg(F.count(F.lit(1)).alias("n")).collect()
-    state = {r["col_name"]: {"lo": None, "hi": None, "rank": (r["n"] + 1) // 2, "m": r["n"]} for r in stats}
     result = {c: None for c in cols}
-    spark = df.sparkSession
-
-    def inside(s):
-        cond = F.lit(True)
-        if s["lo"] is not None:
-            cond = cond & (F.col("v") > F.lit(s["lo"]))
-        if s["hi"] is not None:
-            cond = cond & (F.col("v") < F.lit(s["hi"]))
-        return cond
-
-    def is_c(c):
-        return F.col("col_name") == F.lit(c)
-
-    for _ in range(8):
-        open_cols = [c for c, s in state.items() if c not in result or result[c] is None]
-        open_cols = [c for c in open_cols if state[c]["m"] > 0]
+    # Per column: the interval's exclusive ends, the rank within it and its number of values.
+    open_cols = {r["col_name"]: (-math.inf, math.inf, (r["n"] + 1) // 2, r["n"]) for r in stats}
+    while open_cols:
+        name, v = F.col("col_name"), F.col("v")
+        inside = reduce(lambda a, b: a | b, [(name == c) & (v >= lo) & (v <= hi) & ((v != lo) | F.lit(lo == -math.inf))
+                                             & ((v != hi) | F.lit(hi == math.inf)) for c, (lo, hi, _, _) in open_cols.items()])
+        rest = vals.filter(inside)
+        few = [c for c, s in open_cols.items() if s[3] <= small]
+        if few:
+            ranked = rest.filter(name.isin(few)).withColumn("r", F.row_number().over(Window.partitionBy("col_name").orderBy("v")))
+            wanted = reduce(lambda a, b: a | b, [(name == c) & (F.col("r") == open_cols[c][2]) for c in few])
+            result.update({r["col_name"]: r["v"] for r in ranked.filter(wanted).collect()})
+        open_cols = {c: s for c, s in open_cols.items() if s[3] > small}
         if not open_cols:
             break
-        small_cols = [c for c in open_cols if state[c]["m"] <= small]
-        big_cols = [c for c in open_cols if state[c]["m"] > small]
-        if small_cols:
-            cond = None
-            for c in small_cols:
-                cc = (F.col("col_name") == F.lit(c)) & inside(state[c])
-                cond = cc if cond is None else cond | cc
-            ranks = spark.createDataFrame([(c, state[c]["rank"]) for c in small_cols], "col_name string, rank long")
-            w = Window.partitionBy("col_name").orderBy("v")
-            picked = (vals.filter(cond).withColumn("r", F.row_number().over(w))
-                      .join(F.broadcast(ranks), "col_name").filter(F.col("r") == F.col("rank"))
-                      .select("col_name", "v").collect())
-            for row in picked:
-                result[row["col_name"]] = row["v"]
-        if big_cols:
-            cond = None
-            for c in big_cols:
-                cc = (F.col("col_name") == F.lit(c)) & inside(state[c])
-                cond = cc if cond is None else cond | cc
-            sub = vals.filter(cond)
-            cand = sub.agg(*[F.percentile_approx(F.when(is_c(c), F.col("v")), state[c]["rank"] / state[c]["m"],
-                                                 accuracy).alias(f"c{i}") for i, c in enumerate(big_cols)]).first()
-            cand = {c: float(cand[f"c{i}"]) for i, c in enumerate(big_cols)}
-            aggs = []
-            for i, c in enumerate(big_cols):
-                aggs += [F.count_if(is_c(c) & (F.col("v") < F.lit(cand[c]))).alias(f"lt{i}"),
-                         F.count_if(is_c(c) & (F.col("v") <= F.lit(cand[c]))).alias(f"le{i}")]
-            row = sub.agg(*aggs).first()
-            counts = {c: {"lt": row[f"lt{i}"], "le": row[f"le{i}"]} for i, c in enumerate(big_cols)}
-            for c in big_cols:
-                s, x, lt, le = state[c], cand[c], counts[c]["lt"], counts[c]["le"]
-                if lt < s["rank"] <= le:
-                    result[c] = x
-                elif s["rank"] > le:
-                    s.update(lo=x, rank=s["rank"] - le, m=s["m"] - le)
+        rest = rest.filter(name.isin(list(open_cols)))
+        shares = F.array(*[F.lit((i + 1) / (splits + 1)) for i in range(splits)])
+        points = {r["col_name"]: sorted(set(r["q"])) for r in
+                  rest.groupBy("col_name").agg(F.percentile_approx("v", shares, 10_000).alias("q")).collect()}
+        own = F.coalesce(*[F.when(name == c, F.array(*[F.lit(x) for x in q])) for c, q in points.items()])
+        below = F.size(F.filter(own, lambda x: x < v))
+        counts = rest.groupBy("col_name", below.alias("below"), F.array_contains(own, v).alias("on")).agg(F.count(F.lit(1)).alias("n"))
+        parts: dict = {c: [] for c in open_cols}
+        for r in counts.collect():
+            parts[r["col_name"]].append((r["below"], not r["on"], r["n"]))
+        for c, (lo, hi, rank, _) in list(open_cols.items()):
+            q = points[c]
+            # A split point and the values below it have the same number of points below; those below come first.
+            for k, between, n in sorted(parts[c], key=lambda x: (x[0], not x[1])):
+                if rank > n:
+                    rank -= n
+                elif between:
+                    open_cols[c] = (q[k - 1] if k else lo, q[k] if k < len(q) else hi, rank, n)
+                    break
                 else:
-                    s.update(hi=x, m=lt)
+                    result[c] = q[k]
+                    del open_cols[c]
+                    break
     return result
 
 

@@ -92,11 +92,7 @@ def dense_forward(df: DataFrame, col: str, layers, keep=(), out_hidden: str = "h
         import pandas as pd
 
         for pdf in batches:
-            x = np.zeros((len(pdf), width))
-            for r, v in enumerate(pdf[col]):
-                if v is not None:
-                    a = np.nan_to_num(np.asarray([np.nan if e is None else e for e in v], dtype=np.float64), nan=0.0)
-                    x[r, :min(width, len(a))] = a[:width]
+            x = np.stack(pdf[col].to_numpy()) if len(pdf) else np.zeros((0, width))
             h = x
             hidden = x
             for i, (W, b, name) in enumerate(layers):
@@ -108,7 +104,9 @@ def dense_forward(df: DataFrame, col: str, layers, keep=(), out_hidden: str = "h
             res[out] = list(h)
             yield res
 
-    return df.select(*keep, col).mapInPandas(run, schema)
+    scored = df.select(*keep, pad_to(as_doubles(F.col(col)), width).alias(col)).mapInPandas(run, schema)
+    not_a_number = F.lit(float("nan"))  # which pandas hands back as null
+    return scored.withColumns({c: F.transform(c, lambda v: F.coalesce(v, not_a_number)) for c in (out_hidden, out)})
 
 
 # --------------------------------------------------------------------------- embeddings

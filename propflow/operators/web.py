@@ -40,93 +40,61 @@ class _CardParser(HTMLParser):
         self.card_class, self.name_class, self.count_class = card_class, name_class, count_class
         self.stack: list[str] = []
         self.cards: list[dict] = []
-        self.card_depth: int | None = None
-        self.capture: list[tuple[str, int]] = []
+        self.open: list[tuple[dict, int, dict]] = []  # cards around this place: card, depth, fields being read
+
+    def parse_marked_section(self, i, report=1):
+        """Pass over a marked section, well-formed or not."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
 
     @staticmethod
     def _classes(attrs) -> list[str]:
-        for k, v in attrs:
-            if k == "class" and v:
-                return v.split()
-        return []
+        return next((v.split() for k, v in attrs if k == "class" and v), [])
 
     def handle_starttag(self, tag, attrs):
         classes = self._classes(attrs)
         if tag in VOID_TAGS:
-            self._open_fields(tag, attrs, classes, void=True)
             return
         self.stack.append(tag)
-        if self.card_depth is None and self.card_class in classes:
-            self.card_depth = len(self.stack)
+        if self.card_class in classes:
             self.cards.append({"name": None, "href": None, "viewers": None, "closed": False})
-        self._open_fields(tag, attrs, classes, void=False)
+            self.open.append((self.cards[-1], len(self.stack), {}))
+        for card, _, reading in self.open:
+            if tag == "a" and card["href"] is None:
+                card["href"] = dict(attrs).get("href")
+            for field, name in (("name", self.name_class), ("viewers", self.count_class)):
+                if name in classes and card[field] is None and field not in reading:
+                    reading[field] = (len(self.stack), [])
 
     def handle_startendtag(self, tag, attrs):
-        classes = self._classes(attrs)
-        self._open_fields(tag, attrs, classes, void=True)
-
-    def _open_fields(self, tag, attrs, classes, void):
-        if self.card_depth is None:
-            return
-        card = self.cards[-1]
-        if tag == "a" and card["href"] is None:
-            href = dict(attrs).get("href")
-            if href is not None:
-                card["href"] = href
-        if void:
-            return
-        depth = len(self.stack)
-        if self.name_class in classes and card["name"] is None and not any(f == "name" for f, _ in self.capture):
-            self.capture.append(("name", depth))
-            card["_name"] = []
-        if self.count_class in classes and card["viewers"] is None and not any(f == "viewers" for f, _ in self.capture):
-            self.capture.append(("viewers", depth))
-            card["_viewers"] = []
+        for card, _, _ in self.open:
+            if tag == "a" and card["href"] is None:
+                card["href"] = dict(attrs).get("href")
 
     def handle_endtag(self, tag):
-        if tag not in self.stack:
-            return
-        while self.stack:
-            top = self.stack.pop()
-            depth = len(self.stack) + 1
-            self._close_captures(depth)
-            if self.card_depth is not None and depth == self.card_depth:
-                self.cards[-1]["closed"] = True
-                self.card_depth = None
-                self.capture = []
+        while tag in self.stack:
+            depth, top = len(self.stack), self.stack.pop()
+            for card, start, reading in self.open:
+                for field in [f for f, (d, _) in reading.items() if d == depth]:
+                    card[field] = "".join(reading.pop(field)[1]).strip()
+                card["closed"] |= start == depth
+            self.open = [c for c in self.open if c[1] != depth]
             if top == tag:
                 break
 
-    def _close_captures(self, depth):
-        if self.card_depth is None:
-            return
-        card = self.cards[-1]
-        keep = []
-        for field, d in self.capture:
-            if d == depth:
-                card[field] = "".join(card.pop("_" + field)).strip()
-            else:
-                keep.append((field, d))
-        self.capture = keep
-
     def handle_data(self, data):
-        if self.card_depth is None or not self.capture:
-            return
         if self.stack and self.stack[-1] in ("script", "style"):
             return
-        card = self.cards[-1]
-        for field, _ in self.capture:
-            card["_" + field].append(data)
+        for _, _, reading in self.open:
+            for _, text in reading.values():
+                text.append(data)
 
 
 def parse_cards(html: str, card_class="live-card-wrapper", name_class="nickname", count_class="online-count"):
     """Cards of one page as dicts with name, href, viewers and whether the card element was closed."""
     p = _CardParser(card_class, name_class, count_class)
-    try:
-        p.feed(html or "")
-        p.close()
-    except Exception:
-        pass
+    p.feed(html or "")
+    p.close()
     return p.cards
 
 

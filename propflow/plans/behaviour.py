@@ -234,3 +234,31 @@ c AS (SELECT uid, count(*) FILTER (WHERE ts >= {_since(30)}) AS click_insure_30,
 SELECT s.uid, s.ordered, c.click_insure_30, c.click_insure_180
 FROM user_snapshot s LEFT JOIN c ON c.uid = s.uid
 """
+
+
+def attribute_conversions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each registration, order and payment with the user's last marketing touch in the 30 days before it."""
+    t = Tables(spark, folder)
+    return B.attribute_conversions(t.conversions, t.touch_log)
+
+
+def daily_new_old_users(spark: SparkSession, folder: str) -> DataFrame:
+    """New and returning users per day of the whole visit log."""
+    return B.daily_new_old_users(Tables(spark, folder).host_visits)
+
+
+ATTRIBUTE_CONVERSIONS_SQL = """
+WITH e AS (SELECT DISTINCT uid, lower(trim(stage)) AS stage, event_ts FROM conversions
+           WHERE lower(trim(stage)) IN ('regged', 'ordered', 'paid')),
+m AS (SELECT e.*, t.touch_id, t.ts AS touch_ts, t.action, t.channel, t.product_code,
+             row_number() OVER (PARTITION BY e.uid, e.stage, e.event_ts ORDER BY t.ts DESC NULLS LAST, t.touch_id DESC) AS n
+      FROM e LEFT JOIN touch_log t ON t.uid = e.uid AND t.ts < e.event_ts AND t.ts >= e.event_ts - INTERVAL 30 DAY)
+SELECT uid, stage, event_ts, touch_id, touch_ts, action, channel, product_code FROM m WHERE n = 1
+"""
+
+DAILY_NEW_OLD_USERS_SQL = """
+WITH d AS (SELECT DISTINCT uid, strftime(ts, '%Y%m%d')::INT AS p_date FROM host_visits WHERE uid IS NOT NULL),
+f AS (SELECT *, min(p_date) OVER (PARTITION BY uid) AS first FROM d)
+SELECT p_date, count(*) FILTER (WHERE p_date = first) AS new_users, count(*) FILTER (WHERE p_date > first) AS old_users
+FROM f GROUP BY p_date
+"""

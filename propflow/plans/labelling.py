@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import labelling as L
 from ..operators import splits
 from ..operators import web as W
-from ..session import work_path
+from ..session import cut_lineage, work_path
 from ..sources.tables import Tables
 from ..sources.text import read_terms, write_csv, write_lines
 
@@ -51,15 +51,16 @@ def extract_categories(spark: SparkSession, folder: str) -> DataFrame:
     return L.extract_categories(t.model_answers, L.taxonomy_terms(t.taxonomy_terms))
 
 
-def label_site_domains(spark: SparkSession, folder: str, client_factory=None) -> DataFrame:
+def label_site_domains(spark: SparkSession, folder: str, client_factory=None, answers_out: str | None = None) -> DataFrame:
     """Categories of every distinct domain key from its latest stored model answer.
 
-    With a ``client_factory`` the contents without a stored answer are asked and their answers
-    stored under the shared folder; without one, such contents keep a null result.
+    With a ``client_factory`` the contents without a stored answer are asked and their answers appended
+    to ``answers_out``; a restart with the same path asks only for what is missing.  Without a client,
+    such contents keep a null result.  The labelled table is written to the shared folder and read back.
     """
     t = Tables(spark, folder)
-    out = work_path(spark, "model-answers") if client_factory is not None else None
-    return L.label_domains(t.site_domains, t.taxonomy_terms, t.model_answers, client_factory, out)
+    labels = L.label_domains(t.site_domains, t.taxonomy_terms, t.model_answers, client_factory, answers_out)
+    return cut_lineage(spark, labels, "domain-labels")
 
 
 def category_host_visits(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,7 +53,7 @@ _WORKBOOK_RELS = (
     'Target="worksheets/sheet1.xml"/></Relationships>'
 )
 
-_BAD_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
+_BAD_XML = re.compile("[\x00-\x08\x0b-\x1f]")
 _ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
 
 

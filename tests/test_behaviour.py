@@ -14,6 +14,8 @@ CASES = [
     (P.call_token_histories, P.CALL_TOKEN_HISTORIES_SQL),
     (P.funnel_labels, P.FUNNEL_LABELS_SQL),
     (P.attach_outputs_by_key, P.ATTACH_OUTPUTS_BY_KEY_SQL),
+    (P.attribute_conversions, P.ATTRIBUTE_CONVERSIONS_SQL),
+    (P.daily_new_old_users, P.DAILY_NEW_OLD_USERS_SQL),
 ]
 
 

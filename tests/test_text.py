@@ -37,12 +37,20 @@ def test_seq2seq_examples(spark):
         assert r.dec_in_ids[0] not in (0, 1)
 
 
-def test_segmentation_round_trip(spark):
-    from propflow.operators.pairs import segment_longest
-
-    assert segment_longest("thecatsat", {"the", "cat", "cats", "at", "sat"}, 4) == "the cats at"
-    out = T.segment_unspaced_text(spark, data_dir("sf0.001"))
-    docs = {r.doc_id: r.text for r in spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").collect()}
-    import re
-    for r in out.limit(50).collect():
-        assert r.segmented.replace(" ", "") == re.sub(r"\s+", "", docs[r.doc_id].lower())
+@pytest.mark.parametrize("slice_words", [1_000_000, 7])
+def test_segmentation_takes_the_longest_word(spark, slice_words):
+    from propflow.operators.pairs import lexicon, segment_texts
+
+    texts = ["The cat sat on the cats mat", "at satin the matinee", "x", "", None, "th eca ts"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    words = {w for t in texts if t for w in t.lower().split() if len(w) > 1}
+    want = {}
+    for i, t in enumerate(texts):
+        rest, out = None if t is None else "".join(t.lower().split()), []
+        while rest:
+            piece = max((w for w in words if rest.startswith(w)), key=len, default=rest[0])
+            out.append(piece)
+            rest = rest[len(piece):]
+        want[i] = None if t is None else " ".join(out)
+    got = segment_texts(df, "doc_id", "text", lexicon(df, "text"), slice_words).collect()
+    assert {r.doc_id: r.segmented for r in got} == want
