@@ -24,7 +24,7 @@ def choose_splitters(keys: np.ndarray, hashes: np.ndarray, ranges: int) -> tuple
     order = np.lexsort((keys, hashes))
     at = order[np.unique(np.arange(1, ranges) * len(order) // ranges)] if len(order) else order
     h, k = hashes[at], keys[at].copy()
-    k[np.append(True, h[1:] != h[:-1])] = np.iinfo(np.int64).min
+    k[np.append(True, h[1:] != h[:-1])[: len(h)]] = np.iinfo(np.int64).min
     return h, k
 
 
