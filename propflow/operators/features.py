@@ -109,7 +109,8 @@ def _numeric_long(df: DataFrame, cols) -> DataFrame:
     return vals.filter(_present(F.col("v")))
 
 
-def exact_lower_medians(df: DataFrame, cols=NUMERIC_COLUMNS, small: int = 10_000, splits: int = 32) -> dict:
+def exact_lower_medians(df: DataFrame, cols=NUMERIC_COLUMNS, small: int = 10_000, splits: int = 32,
+                        accuracy: int = 10_000) -> dict:
     """Per column, the smallest present value v with at least half of the present values <= v.
 
     Missing values (null, NaN, 0) are excluded; a column without present values gets None.  Each round
@@ -138,7 +139,7 @@ def exact_lower_medians(df: DataFrame, cols=NUMERIC_COLUMNS, small: int = 10_000
         rest = rest.filter(name.isin(list(open_cols)))
         shares = F.array(*[F.lit((i + 1) / (splits + 1)) for i in range(splits)])
         points = {r["col_name"]: sorted(set(r["q"])) for r in
-                  rest.groupBy("col_name").agg(F.percentile_approx("v", shares, 10_000).alias("q")).collect()}
+                  rest.groupBy("col_name").agg(F.percentile_approx("v", shares, accuracy).alias("q")).collect()}
         own = F.coalesce(*[F.when(name == c, F.array(*[F.lit(x) for x in q])) for c, q in points.items()])
         below = F.size(F.filter(own, lambda x: x < v))
         counts = rest.groupBy("col_name", below.alias("below"), F.array_contains(own, v).alias("on")).agg(F.count(F.lit(1)).alias("n"))
