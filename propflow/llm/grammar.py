@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propflow.llm.arrays import row_ranges
-from propflow.llm.tokens import WordEncoder
+from propflow.llm.tokens import word_encoder
 
 # Ids of the vocabulary lie below this; rules fill the rest of 16 bits.
 VOCABULARY = 50_000
@@ -34,7 +34,7 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     """Replace frequent pairs until none is left: ``(symbols, ends, rules)``.
 
     ``ends`` are the documents' ends in ``ids``, ascending; no pair reaches over one.  Each round
-    replaces all pairs that are at least a quarter as frequent as the most frequent one.
+    replaces all pairs that are at least an eighth as frequent as the most frequent one.
     """
     symbols = ids.astype(np.uint32)
     last = np.zeros(len(symbols), bool)
@@ -47,7 +47,7 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
         counts = np.diff(np.append(at, len(ordered)))
         if not len(counts) or counts.max() < LEAST_COUNT:
             break
-        frequent = np.flatnonzero(counts >= max(LEAST_COUNT, counts.max() // 4))
+        frequent = np.flatnonzero(counts >= max(LEAST_COUNT, counts.max() // 8))
         chosen = ordered[at[frequent[np.argsort(-counts[frequent], kind="stable")]]][: 65536 - VOCABULARY - len(rules)]
         # Pairs are looked up by a hash; of two with equal hashes the rarer one waits for the next round.
         slot = lambda x: (x * np.uint32(2654435769)) >> np.uint32(14)
@@ -128,7 +128,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first, number, shard = WordEncoder(tokenizer_file, end_id), 0, 0, 0
+        encoder, first, number, shard = word_encoder(tokenizer_file, end_id), 0, 0, 0
         doc_ids: list[int] = []
         texts: list[bytes] = []
 
@@ -180,5 +180,5 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     blocks = spark.read.parquet(path)
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n"))  # as many rows as the file has shards
     before = shards.select("shard", F.coalesce(F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
-    rows = blocks.join(before, "shard").withColumn("start", F.col("before") + F.col("first"))
+    rows = blocks.join(F.broadcast(before), "shard").withColumn("start", F.col("before") + F.col("first"))
     return rows.mapInArrow(documents, "doc_id long, start long, tokens binary")

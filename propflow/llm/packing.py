@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propflow.llm.arrays import row_ranges
-from propflow.llm.tokens import WordEncoder
+from propflow.llm.tokens import word_encoder
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
@@ -31,7 +31,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 0, longes
         raise ValueError("longest must be a power of two")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file, end_id)
+        encoder = word_encoder(tokenizer_file, end_id)
         for batch in batches:
             for lo, hi in row_ranges(batch.column("text")):
                 row, start, length, tokens, total = [], [], [], [], []

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 from array import array
+from functools import cache
 
 # Words that one Python process remembers; the memory starts anew when it is full.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 800_000
 
 
 class _Letters(dict):
@@ -89,3 +90,9 @@ class WordEncoder:
             if len(pieces) > REMEMBERED_WORDS:
                 pieces.clear()
         return [self._text(t or "") for t in texts]
+
+
+@cache
+def word_encoder(file: str, end_id: int) -> WordEncoder:
+    """One encoder per Python process, so that later tasks know the words of earlier ones."""
+    return WordEncoder(file, end_id)
