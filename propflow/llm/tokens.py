@@ -6,8 +6,8 @@ import os
 from array import array
 from functools import cache
 
-# Words that one Python process remembers; the memory starts anew when it is full.
-REMEMBERED_WORDS = 800_000
+# New words after which a Python process forgets those it has not met since the last time it forgot some.
+REMEMBERED_WORDS = 500_000
 
 
 class _Letters(dict):
@@ -33,6 +33,12 @@ class _Pieces(dict):
         self.letters, shown = _Letters(show), show(f"{space}ab")
         self.mark = shown[0][0].removesuffix("ab")
         self.plain = [x for x, _ in shown] == [f"{self.mark}ab"]
+        self.earlier: dict[str, bytes | None] = {}
+
+    def forget(self) -> None:
+        """Keep the present words aside, from where those that are met again come back."""
+        self.earlier = dict(self)
+        self.clear()
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -51,7 +57,7 @@ class _Pieces(dict):
         return self.whole(self.space + piece)
 
     def __missing__(self, piece: str) -> bytes | None:
-        ids = self._ids(piece)
+        ids = self.earlier[piece] if piece in self.earlier else self._ids(piece)
         if len(piece) < 60:
             self[piece] = ids
         return ids
@@ -88,7 +94,7 @@ class WordEncoder:
         """The ids of each text, then the end id, as little-endian unsigned 32-bit numbers."""
         for pieces in (self.heads, self.words):
             if len(pieces) > REMEMBERED_WORDS:
-                pieces.clear()
+                pieces.forget()
         return [self._text(t or "") for t in texts]
 
 
