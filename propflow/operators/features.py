@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import math
 from functools import reduce
-
-import math
 from itertools import combinations
 
 from pyspark.ml.feature import HashingTF, Tokenizer
@@ -205,14 +203,31 @@ def cross_pairs(cols=CATEGORICAL_COLUMNS):
     return list(combinations(cols, 2))
 
 
-def hashed_crosses(df: DataFrame, cols=CATEGORICAL_COLUMNS, bins: int = 128, key: str = "uid") -> DataFrame:
+CROSS_BINS = 128
+
+
+def _pair_places(n: int) -> Column:
+    """Each pair's number and the places of its two columns among ``n``."""
+    return F.array(*[F.struct(F.lit(p).alias("p"), F.lit(a).alias("a"), F.lit(b).alias("b")) for p, (a, b) in enumerate(cross_pairs(range(n)))])
+
+
+def _crossed(first: Column, second: Column, pair: Column, bins: int) -> tuple[Column, Column]:
+    """The cross key of two codes and its slot."""
+    key = F.concat_ws("_", first, second)
+    return key, (pair * bins + F.pmod(portable_hash(key), F.lit(bins))).cast("int")
+
+
+def hashed_crosses(df: DataFrame, cols=CATEGORICAL_COLUMNS, bins: int = CROSS_BINS, key: str = "uid") -> DataFrame:
     """One row per (key, pair): the cross key ``a_b`` and its slot ``bins*p + hash(key) mod bins``."""
-    cells = []
-    for p, (a, b) in enumerate(cross_pairs(cols)):
-        ck = F.concat_ws("_", F.col(a).cast("string"), F.col(b).cast("string"))
-        cells.append(F.struct(F.lit(p).alias("p"), ck.alias("cross_key"),
-                              (F.lit(bins * p) + F.pmod(portable_hash(ck), F.lit(bins))).cast("int").alias("slot")))
-    return df.select(key, F.inline(F.array(*cells)))
+    rows = df.select(key, F.array(*[F.col(c).cast("string") for c in cols]).alias("codes"), F.inline(_pair_places(len(cols))))
+    cross_key, slot = _crossed(F.col("codes")[F.col("a")], F.col("codes")[F.col("b")], F.col("p"), bins)
+    return rows.select(key, "p", cross_key.alias("cross_key"), slot.alias("slot"))
+
+
+def cross_slots(cols=CATEGORICAL_COLUMNS, bins: int = CROSS_BINS) -> Column:
+    """The slots of ``hashed_crosses`` as one array per row."""
+    codes = F.array(*[F.col(c).cast("string") for c in cols])
+    return F.transform(_pair_places(len(cols)), lambda x: _crossed(codes[x["a"]], codes[x["b"]], x["p"], bins)[1])
 
 
 def embed_width(k: int, extra: int = 1) -> int:
