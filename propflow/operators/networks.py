@@ -1,8 +1,10 @@
 """Conversion networks over token ids, category codes and numbers, trained data-parallel on Spark.
 
 A network embeds a user's token columns (mean over all padded positions) and category codes and
-joins them with the numbers to one vector.  Its parts read that vector: a factorization machine, a
-dense tower, cross layers, and a linear part over one-hot slots.  Three sigmoid heads follow.
+joins them with the numbers to one vector.  Aligned token columns, such as products and their dates, may
+add the mean of their position-wise products.  The parts of a network read that vector: a factorization
+machine or a stack of factorization layers, a dense tower, cross layers, and a linear part over one-hot
+slots.  Three sigmoid heads follow.
 
 Each epoch is one Spark job.  Every worker passes its rows through Adam in mini-batches, starting from
 the common state, and the states are averaged by row count, chunk by chunk, on the executors.  The
@@ -29,24 +31,32 @@ WIDE_L2 = 1e-4
 @dataclass(frozen=True)
 class Inputs:
     """``sequences``: (family, length) per token column; ``families``: (ids, width) per family;
-    ``codes``: (values, width) per category; ``numbers`` and ``slots``: how many numbers and one-hot slots."""
+    ``codes``: (values, width) per category; ``numbers`` and ``slots``: how many numbers and one-hot slots;
+    ``aligned``: places in ``sequences`` of two columns of one family and length whose positions belong together."""
 
     sequences: tuple[tuple[str, int], ...]
     families: dict[str, tuple[int, int]]
     codes: tuple[tuple[int, int], ...]
     numbers: int
     slots: int = 0
+    aligned: tuple[tuple[int, int], ...] = ()
 
 
 @dataclass(frozen=True)
 class Design:
-    """The parts of a network.  With ``joined`` the heads read the parts' last vectors, else the sum of their logits."""
+    """The parts of a network.  With ``joined`` the heads read the parts' last vectors, else the sum of their logits.
+
+    ``stack`` names the units of factorization layers with ``factors`` factors each; it needs ``joined``.
+    ``focal`` is (alpha, gamma) of a focal loss; without it the loss is cross-entropy.
+    """
 
     factors: int = 0
+    stack: tuple[int, ...] = ()
     tower: tuple[int, ...] = ()
     crosses: int = 0
     wide: bool = False
     joined: bool = False
+    focal: tuple[float, float] | None = None
 
 
 def _sum_rows(ids: np.ndarray, grad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,18 +67,33 @@ def _sum_rows(ids: np.ndarray, grad: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return rows, out
 
 
+def _interactions(x: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The factor sums, and per row the summed products of all pairs of inputs, weighted by their factors."""
+    sums = x @ v
+    return sums, ((sums**2).sum(1) - (x * x) @ (v**2).sum(1)) / 2
+
+
+def _interactions_back(x: np.ndarray, v: np.ndarray, sums: np.ndarray, top: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradients of the factors and of the inputs; ``top`` is a column."""
+    return x.T @ (top * sums) - v * ((x * x).T @ top), top * (sums @ v.T - x * (v**2).sum(1))
+
+
 class Network:
     def __init__(self, inputs: Inputs, design: Design):
         self.inputs, self.design = inputs, design
-        self.widths = [inputs.families[f][1] for f, _ in inputs.sequences] + [w for _, w in inputs.codes] + [inputs.numbers]
+        pooled = [inputs.families[f][1] for f, _ in inputs.sequences]
+        self.widths = [*pooled, *(w for _, w in inputs.codes), *(pooled[a] for a, _ in inputs.aligned), inputs.numbers]
+        self.starts = np.cumsum([0, *(n for _, n in inputs.sequences)])
 
     def weights(self, seed: int = 42) -> dict[str, np.ndarray]:
         rng, d, n = np.random.default_rng(seed), self.design, sum(self.widths)
         glorot = lambda i, o: rng.uniform(-1, 1, (i, o)) * np.sqrt(6 / (i + o))
         p = {f"family:{f}": rng.normal(0, 0.05, size) for f, size in self.inputs.families.items()}
         p |= {f"code:{i}": rng.normal(0, 0.05, size) for i, size in enumerate(self.inputs.codes)}
-        if d.factors:
+        if d.factors and not d.stack:
             p |= {"fm:w": np.zeros(n), "fm:v": rng.normal(0, 0.05, (n, d.factors))}
+        for i, (a, b) in enumerate(zip((n, *d.stack), d.stack)):
+            p |= {f"stack:w{i}": glorot(a, b), f"stack:b{i}": np.zeros(b), f"stack:v{i}": rng.normal(0, 0.05, (a, d.factors))}
         for i, (a, b) in enumerate(zip((n, *d.tower), d.tower)):
             p |= {f"tower:w{i}": glorot(a, b), f"tower:b{i}": np.zeros(b)}
         if d.tower and not d.joined:
@@ -77,16 +102,25 @@ class Network:
             p |= {f"cross:w{i}": glorot(n, 1)[:, 0], f"cross:b{i}": np.zeros(n)}
         if d.wide:
             p |= {"wide:slots": np.zeros((self.inputs.slots, 1)), "wide:numbers": np.zeros(self.inputs.numbers)}
-        p["heads:w"] = glorot((n if d.crosses else 0) + d.tower[-1], 3) if d.joined else np.ones((1, 3))
+        p["heads:w"] = glorot(sum(self._ends()), 3) if d.joined else np.ones((1, 3))
         p["heads:b"] = np.zeros(3)
         return {k: v.astype(np.float32) for k, v in p.items()}
 
+    def _ends(self) -> list[int]:
+        """Widths of the last vectors of cross layers, factorization layers and tower."""
+        d = self.design
+        return [sum(self.widths) if d.crosses else 0, d.stack[-1] if d.stack else 0, d.tower[-1] if d.tower else 0]
+
+    def _ids(self, x: dict, column: int) -> np.ndarray:
+        return x["ids"][:, self.starts[column] : self.starts[column + 1]]
+
+    def _embedded(self, p: dict, x: dict, column: int) -> np.ndarray:
+        return p[f"family:{self.inputs.sequences[column][0]}"][self._ids(x, column)]
+
     def _vector(self, p: dict, x: dict) -> np.ndarray:
-        parts, at = [], 0
-        for family, length in self.inputs.sequences:
-            parts.append(p[f"family:{family}"][x["ids"][:, at : at + length]].mean(1))
-            at += length
+        parts = [self._embedded(p, x, i).mean(1) for i in range(len(self.inputs.sequences))]
         parts += [p[f"code:{i}"][x["codes"][:, i]] for i in range(len(self.inputs.codes))]
+        parts += [(self._embedded(p, x, a) * self._embedded(p, x, b)).mean(1) for a, b in self.inputs.aligned]
         return np.concatenate([*parts, x["numbers"]], axis=1)
 
     def forward(self, p: dict, x: dict) -> tuple[np.ndarray, dict]:
@@ -94,15 +128,23 @@ class Network:
         d, v = self.design, self._vector(p, x)
         kept: dict = {"v": v}
         logit, last = np.zeros(len(v), v.dtype), []
-        if d.factors:
-            kept["fm"] = v @ p["fm:v"]
-            logit = logit + v @ p["fm:w"] + ((kept["fm"] ** 2).sum(1) - (v * v) @ (p["fm:v"] ** 2).sum(1)) / 2
+        if d.factors and not d.stack:
+            kept["fm"], pairs = _interactions(v, p["fm:v"])
+            logit = logit + v @ p["fm:w"] + pairs
         if d.crosses:
             kept["cross"] = [v]
             for i in range(d.crosses):
                 c = kept["cross"][-1]
                 kept["cross"].append(v * (c @ p[f"cross:w{i}"])[:, None] + p[f"cross:b{i}"] + c)
             last.append(kept["cross"][-1])
+        if d.stack:
+            kept["stack"], kept["sums"] = [v], []
+            for i in range(len(d.stack)):
+                h = kept["stack"][-1]
+                sums, pairs = _interactions(h, p[f"stack:v{i}"])
+                kept["sums"].append(sums)
+                kept["stack"].append(np.maximum(h @ p[f"stack:w{i}"] + pairs[:, None] + p[f"stack:b{i}"], 0))
+            last.append(kept["stack"][-1])
         if d.tower:
             kept["tower"] = [v]
             for i in range(len(d.tower)):
@@ -120,16 +162,24 @@ class Network:
         """The batch's mean loss per row, without penalty, and its gradient; tables give (rows, gradient of these rows)."""
         d, (prob, kept) = self.design, self.forward(p, x)
         v, g, n = kept["v"], {}, len(prob)
-        dz = (prob - x["labels"]) / n
+        dz = self._slope(prob, x["labels"]) / n
         g["heads:w"], g["heads:b"] = kept["top"].T @ dz, dz.sum(0)
         top, dv = dz @ p["heads:w"].T, np.zeros_like(v)
-        if d.factors:
-            one, s = top, kept["fm"]
-            g["fm:w"] = v.T @ one[:, 0]
-            g["fm:v"] = v.T @ (one * s) - p["fm:v"] * ((v * v).T @ one)
-            dv += one * (p["fm:w"] + s @ p["fm:v"].T - v * (p["fm:v"] ** 2).sum(1))
+        crossed, stacked, towered = np.split(top, np.cumsum(self._ends())[:-1], axis=1) if d.joined else (top, top, top)
+        if d.factors and not d.stack:
+            g["fm:w"] = v.T @ top[:, 0]
+            g["fm:v"], dx = _interactions_back(v, p["fm:v"], kept["fm"], top)
+            dv += dx + top * p["fm:w"]
+        if d.stack:
+            dh = stacked
+            for i in reversed(range(len(d.stack))):
+                dh, h = dh * (kept["stack"][i + 1] > 0), kept["stack"][i]
+                g[f"stack:w{i}"], g[f"stack:b{i}"] = h.T @ dh, dh.sum(0)
+                g[f"stack:v{i}"], dx = _interactions_back(h, p[f"stack:v{i}"], kept["sums"][i], dh.sum(1, keepdims=True))
+                dh = dh @ p[f"stack:w{i}"].T + dx
+            dv += dh
         if d.crosses:
-            dc = top[:, : v.shape[1]]
+            dc = crossed
             for i in reversed(range(d.crosses)):
                 c, w = kept["cross"][i], p[f"cross:w{i}"]
                 ds = (dc * v).sum(1)
@@ -139,7 +189,7 @@ class Network:
             dv += dc
         if d.tower:
             if d.joined:
-                dh = top[:, -d.tower[-1] :]
+                dh = towered
             else:
                 g["tower:out"] = kept["tower"][-1].T @ top[:, 0]
                 dh = top * p["tower:out"]
@@ -152,21 +202,39 @@ class Network:
             rows, grad = _sum_rows(x["slots"].ravel(), np.repeat(top, x["slots"].shape[1], axis=0))
             g["wide:slots"] = rows, grad + 2 * WIDE_L2 * p["wide:slots"][rows]
             g["wide:numbers"] = x["numbers"].T @ top[:, 0] + 2 * WIDE_L2 * p["wide:numbers"]
-        parts, at, used = np.split(dv, np.cumsum(self.widths)[:-1], axis=1), 0, {}
-        for (family, length), part in zip(self.inputs.sequences, parts):
-            used.setdefault(family, []).append((x["ids"][:, at : at + length].ravel(), np.repeat(part / length, length, axis=0)))
-            at += length
+        parts, used, n_seq, n_codes = np.split(dv, np.cumsum(self.widths)[:-1], axis=1), {}, len(self.inputs.sequences), len(self.inputs.codes)
+
+        def spread(column: int, grad: np.ndarray) -> None:
+            """Add the gradient of every position of a token column."""
+            family, length = self.inputs.sequences[column]
+            used.setdefault(family, []).append((self._ids(x, column).ravel(), (grad / length).reshape(-1, grad.shape[-1])))
+
+        for i, part in enumerate(parts[:n_seq]):
+            spread(i, np.repeat(part[:, None], self.inputs.sequences[i][1], axis=1))
+        for (a, b), part in zip(self.inputs.aligned, parts[n_seq + n_codes : -1]):
+            spread(a, part[:, None] * self._embedded(p, x, b))
+            spread(b, part[:, None] * self._embedded(p, x, a))
         for family, uses in used.items():
             g[f"family:{family}"] = _sum_rows(*(np.concatenate(u) for u in zip(*uses)))
-        for i, part in enumerate(parts[len(self.inputs.sequences) : -1]):
+        for i, part in enumerate(parts[n_seq : n_seq + n_codes]):
             g[f"code:{i}"] = _sum_rows(x["codes"][:, i], part)
         return self.loss(prob, x["labels"]) / n, g
 
-    @staticmethod
-    def loss(prob: np.ndarray, labels: np.ndarray) -> float:
-        """Binary cross-entropy summed over rows and heads."""
-        p = np.clip(prob.astype(float), 1e-7, 1 - 1e-7)
-        return float(-(labels * np.log(p) + (1 - labels) * np.log(1 - p)).sum())
+    def _terms(self, prob: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Per cell the probability of the true flag and the weight of its logarithm, and gamma."""
+        alpha, gamma = self.design.focal or (None, 0.0)
+        true = np.clip(np.where(labels == 1, prob, 1 - prob), 1e-7, 1 - 1e-7)
+        return true, (1.0 if alpha is None else np.where(labels == 1, alpha, 1 - alpha)) * (1 - true) ** gamma, gamma
+
+    def loss(self, prob: np.ndarray, labels: np.ndarray) -> float:
+        """Cross-entropy or focal loss summed over rows and heads."""
+        true, weight, _ = self._terms(prob.astype(float), labels)
+        return float(-(weight * np.log(true)).sum())
+
+    def _slope(self, prob: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The derivative of the loss by the heads' logits."""
+        true, weight, gamma = self._terms(prob, labels)
+        return ((1 - 2 * labels) * weight * (1 - true - gamma * true * np.log(true))).astype(prob.dtype)
 
 
 def _step(p: dict, first: dict, second: dict, g: dict, step: int, rate: float) -> None:
@@ -198,7 +266,7 @@ def _arrays(pdf: pd.DataFrame) -> dict[str, np.ndarray]:
     return {k: np.stack(pdf[k].to_numpy()).astype(t) for k, t in kinds.items() if k in pdf}
 
 
-def fit(rows: DataFrame, network: Network, epochs: int = 100, patience: int = 5, rate: float = 0.002, seed: int = 42) -> tuple[dict, list[tuple[int, float, float]]]:
+def fit(rows: DataFrame, network: Network, epochs: int = 100, patience: int = 5, rate: float = 0.002, seed: int = 42, batch_rows: int = BATCH_ROWS) -> tuple[dict, list[tuple[int, float, float]]]:
     """Train on the rows whose ``holdout`` is false and stop when the loss of the others no longer falls.
 
     ``rows`` must be a stored table, as every epoch reads it.  Returns the weights with the least
@@ -228,8 +296,8 @@ def fit(rows: DataFrame, network: Network, epochs: int = 100, patience: int = 5,
                 if not len(own):
                     continue
                 x, order = _arrays(own), rng.permutation(len(own))
-                for at in range(0, len(own), BATCH_ROWS):
-                    batch = {k: v[order[at : at + BATCH_ROWS]] for k, v in x.items()}
+                for at in range(0, len(own), batch_rows):
+                    batch = {k: v[order[at : at + batch_rows]] for k, v in x.items()}
                     step += 1
                     value, g = network.gradient(p, batch)
                     _step(p, first, second, g, step, rate)

@@ -1,4 +1,4 @@
-"""Training jobs of the conversion networks: one preparation of ``encoded_users``, four designs.
+"""Training jobs of the conversion networks: one preparation of ``encoded_users``, five designs.
 
 Each job saves vocabularies, weights, the loss of every epoch and the test metrics under ``out`` and
 returns the probabilities of the held-out users.
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from ..operators import features, metrics
 from ..operators import networks as N
-from ..session import work_path
+from ..session import cut_lineage, work_path
 from ..sources import store
 from ..sources.tables import Tables
-from ..spec import CATEGORICAL_COLUMNS, DEFAULT_SEQUENCE_LENGTH, ENCODED_TOKEN_COLUMNS, SEQUENCE_LENGTHS, TARGET_COLUMNS, family_of
+from ..spec import CATEGORICAL_COLUMNS, DATED_LENGTH, DATED_PRODUCTS, ENCODED_LENGTHS, TARGET_COLUMNS, family_of
 from .sequences import encode_sequence_inputs
 
 NUMBERS = 32
@@ -28,12 +28,24 @@ def _scaled(rows: DataFrame) -> DataFrame:
     return rows.withColumn("numbers", F.array(*scores))
 
 
-def prepare(spark: SparkSession, folder: str, out: str, crosses: bool) -> tuple[DataFrame, N.Inputs]:
-    """One stored row per user with ids, codes, numbers, flags and split; with ``crosses`` also one-hot slots."""
-    users = Tables(spark, folder).encoded_users
-    encode_sequence_inputs(spark, folder, out)
-    lengths = [SEQUENCE_LENGTHS.get(c, DEFAULT_SEQUENCE_LENGTH) for c in ENCODED_TOKEN_COLUMNS]
-    own = [F.coalesce(F.max(F.when(F.col("col_name") == c, F.col("ids"))), F.array_repeat(F.lit(0), n)) for c, n in zip(ENCODED_TOKEN_COLUMNS, lengths)]
+def with_dated_products(users: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Add the snapshot's products as ``dated_NAME`` and their dates; users that it lacks get null."""
+    columns = [F.col(c).alias(f"dated_{c}") for c in DATED_PRODUCTS] + [F.col(d) for d in DATED_PRODUCTS.values()]
+    return users.join(snapshot.select("uid", *columns), "uid", "left")
+
+
+def prepare(spark: SparkSession, folder: str, out: str, crosses: bool, dated: bool = False) -> tuple[DataFrame, N.Inputs]:
+    """One stored row per user with ids, codes, numbers, flags and split.
+
+    With ``crosses`` it has one-hot slots too, with ``dated`` also products and dates, position by position.
+    """
+    tables = Tables(spark, folder)
+    users, lengths = tables.encoded_users, dict(ENCODED_LENGTHS)
+    if dated:
+        users = cut_lineage(spark, with_dated_products(users, tables.user_snapshot), "dated-products")
+        lengths |= {c: DATED_LENGTH for product, date in DATED_PRODUCTS.items() for c in (f"dated_{product}", date)}
+    encode_sequence_inputs(spark, folder, out, users, lengths)
+    own = [F.coalesce(F.max(F.when(F.col("col_name") == c, F.col("ids"))), F.array_repeat(F.lit(0), n)) for c, n in lengths.items()]
     ids = spark.read.parquet(f"{out}/sequences").groupBy("uid").agg(F.concat(*own).alias("ids"))
     sizes = features.code_sizes(users)
     # Negative and missing codes share the slot after the last one.
@@ -52,18 +64,19 @@ def prepare(spark: SparkSession, folder: str, out: str, crosses: bool) -> tuple[
     rows = _scaled(rows).withColumn("holdout", F.pmod(F.xxhash64("uid", F.lit("holdout")), F.lit(5)) == 0)
     rows.join(coded, "uid").join(ids, "uid").write.parquet(f"{out}/inputs")
     vocabulary = {r["family"]: r["n"] for r in store.load_vocabulary(spark, f"{out}/vocabulary").groupBy("family").agg((F.max("token_id") + 1).alias("n")).collect()}
-    sequences = tuple((family_of(c), n) for c, n in zip(ENCODED_TOKEN_COLUMNS, lengths))
+    sequences = tuple((family_of(c), n) for c, n in lengths.items())
+    aligned = tuple((i, i + 1) for i in range(len(ENCODED_LENGTHS), len(lengths), 2))
     families = {f: (n := vocabulary.get(f, 2), features.embed_width(n, 2)) for f, _ in sequences}
-    inputs = N.Inputs(sequences, families, tuple((k + 1, features.embed_width(k)) for k in sizes), NUMBERS, slots)
+    inputs = N.Inputs(sequences, families, tuple((k + 1, features.embed_width(k)) for k in sizes), NUMBERS, slots, aligned)
     return spark.read.parquet(f"{out}/inputs"), inputs
 
 
-def train_network(spark: SparkSession, folder: str, design: N.Design, name: str, out: str | None = None) -> DataFrame:
-    """Prepare the inputs, train ``design`` with early stopping and score the test users."""
+def train_network(spark: SparkSession, folder: str, design: N.Design, name: str, out: str | None = None, dated: bool = False, **fitting) -> DataFrame:
+    """Prepare the inputs, train ``design`` with early stopping and score the test users; ``fitting`` goes to ``fit``."""
     out = out or work_path(spark, name)
-    rows, inputs = prepare(spark, folder, out, design.wide)
+    rows, inputs = prepare(spark, folder, out, design.wide, dated)
     network = N.Network(inputs, design)
-    weights, history = N.fit(rows.filter("split = 'train'"), network)
+    weights, history = N.fit(rows.filter("split = 'train'"), network, **fitting)
     store.save_weights(spark, weights, f"{out}/model", {"network": name, "hash": "md5_32" if design.wide else None})
     spark.createDataFrame(history, "epoch int, training_loss double, validation_loss double").coalesce(1).write.parquet(f"{out}/history")
     N.predict(rows.filter("split = 'test'"), network, weights, list(TARGET_COLUMNS)).write.parquet(f"{out}/predictions")
@@ -71,6 +84,9 @@ def train_network(spark: SparkSession, folder: str, design: N.Design, name: str,
     heads = [(t, f"y_{t}", f"p_{t}") for t in TARGET_COLUMNS]
     loss = metrics.log_loss(found, heads).first()["log_loss"]
     report = metrics.binary_accuracy(found, heads).join(metrics.roc_auc(found, heads), "head").withColumn("log_loss", F.lit(loss).cast("double"))
+    if design.focal:
+        focal = metrics.focal_loss(found, heads, *design.focal).first()["focal_loss"]
+        report = report.withColumn("focal_loss", F.lit(focal).cast("double"))
     report.coalesce(1).write.parquet(f"{out}/metrics")
     return found.select("uid", *[f"p_{t}" for t in TARGET_COLUMNS])
 
@@ -93,3 +109,12 @@ def train_deepfm(spark: SparkSession, folder: str, out: str | None = None) -> Da
 def train_cross_network(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Three cross layers beside a tower; the heads read both."""
     return train_network(spark, folder, N.Design(crosses=3, tower=(1024, 512, 256), joined=True), "cross-network", out)
+
+
+def train_stacked_deepfm(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Three factorization layers beside a tower, over products joined with their dates, by focal loss.
+
+    ``encoded_users`` has no dates, so dated products come from ``user_snapshot``.
+    """
+    design = N.Design(factors=2, stack=(100, 80, 50), tower=(200, 100, 100, 50), joined=True, focal=(0.5, 3.0))
+    return train_network(spark, folder, design, "stacked-deepfm", out, dated=True, patience=8, rate=0.005, batch_rows=8192)

@@ -10,12 +10,12 @@ from ..operators import prep, splits, vocab
 from ..session import work_path
 from ..sources import store
 from ..sources.tables import Tables
-from ..spec import ENCODED_TOKEN_COLUMNS, SEQUENCE_COLUMNS, TARGET_COLUMNS
+from ..spec import ENCODED_LENGTHS, ENCODED_TOKEN_COLUMNS, SEQUENCE_COLUMNS, TARGET_COLUMNS
 
 
-def _index(encoded: DataFrame) -> DataFrame:
-    sizes = vocab.vocabulary_sizes(vocab.frequent_tokens(encoded))
-    return vocab.fit_token_index(encoded, sizes)
+def _index(encoded: DataFrame, cols=ENCODED_TOKEN_COLUMNS) -> DataFrame:
+    sizes = vocab.vocabulary_sizes(vocab.frequent_tokens(encoded, cols))
+    return vocab.fit_token_index(encoded, sizes, cols)
 
 
 def frequent_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,17 +40,18 @@ def apply_token_index(spark: SparkSession, folder: str) -> DataFrame:
     return ids.select("uid", "col_name", "ids")
 
 
-def encode_sequence_inputs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def encode_sequence_inputs(spark: SparkSession, folder: str, out: str | None = None, users: DataFrame | None = None,
+                           lengths: dict[str, int] = ENCODED_LENGTHS) -> DataFrame:
     """Encode the neural input's token columns per split and store vocabularies and encoded rows.
 
     Writes ``<out>/vocabulary`` (one table of all families), ``<out>/sequences`` partitioned by
     split, and ``<out>/dense`` with the parsed numeric vectors and label flags; returns the
-    stored sequences read back.
+    stored sequences read back.  ``users`` may replace the table ``encoded_users``; ``lengths`` names
+    the token columns and how many ids each keeps.
     """
-    t = Tables(spark, folder)
-    enc = t.encoded_users
+    enc = Tables(spark, folder).encoded_users if users is None else users
     out = out or work_path(spark, "encoded-inputs")
-    index = _index(enc)
+    index = _index(enc, tuple(lengths))
     store.save_vocabulary(index, f"{out}/vocabulary")
     index = store.load_vocabulary(spark, f"{out}/vocabulary")
     labels = prep.parse_label_vectors(enc)
@@ -58,7 +59,7 @@ def encode_sequence_inputs(spark: SparkSession, folder: str, out: str | None = N
     split = splits.stratified_split(flags, "uid", TARGET_COLUMNS).select("uid", "split")
     dense = (prep.parse_numeric_vectors(enc).join(labels, "uid").join(split, "uid"))
     dense.write.partitionBy("split").parquet(f"{out}/dense")
-    seqs = vocab.encode_sequences(enc, index, ENCODED_TOKEN_COLUMNS).join(split, "uid")
+    seqs = vocab.encode_sequences(enc, index, tuple(lengths), lengths=lengths).join(split, "uid")
     store.write_by_split(seqs, f"{out}/sequences")
     return spark.read.parquet(f"{out}/sequences").select("uid", "col_name", "family", "ids", "split")
 

@@ -82,6 +82,11 @@ SEQUENCE_LENGTHS = {
     "set_all_ins_host_180": 5,
 }
 DEFAULT_SEQUENCE_LENGTH = 3
+ENCODED_LENGTHS = {c: SEQUENCE_LENGTHS.get(c, DEFAULT_SEQUENCE_LENGTH) for c in ENCODED_TOKEN_COLUMNS}
+
+# Products of the wide snapshot, each with the column that holds the date of every product.
+DATED_PRODUCTS = {f"{a}_products_0009": f"{a}_products_date_0009" for a in ("clicked", "sms_sent", "called")}
+DATED_LENGTH = 10
 
 # Marketing touch vocabularies.
 TOUCH_ACTIONS = ("send", "click", "call", "pick", "call_send", "call_click")

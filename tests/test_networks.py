@@ -7,11 +7,13 @@ from propflow.plans import networks as P
 from propflow.session import work_path
 
 INPUTS = N.Inputs((("a", 2), ("a", 3), ("b", 1)), {"a": (6, 3), "b": (4, 2)}, ((3, 2), (5, 2)), 4, 20)
+ALIGNED = N.Inputs((("a", 2), ("a", 2), ("a", 1), ("b", 1)), INPUTS.families, INPUTS.codes, 4, 20, ((0, 1),))
 DESIGNS = {
     "factorization machine": N.Design(factors=3),
     "wide and deep": N.Design(tower=(6, 4), wide=True),
     "both on shared embeddings": N.Design(factors=3, tower=(6, 4)),
     "cross layers": N.Design(crosses=3, tower=(6, 4), joined=True),
+    "factorization layers": N.Design(factors=2, stack=(5, 3), tower=(6, 4), joined=True, focal=(0.3, 3.0)),
 }
 
 
@@ -25,7 +27,7 @@ def batch(n, seed=0):
 
 @pytest.mark.parametrize("design", DESIGNS.values(), ids=DESIGNS)
 def test_gradient_matches_finite_differences(design):
-    network, x = N.Network(INPUTS, design), batch(9)
+    network, x = N.Network(ALIGNED if design.stack else INPUTS, design), batch(9)
     r = np.random.default_rng(1)
     p = {k: r.normal(0, 0.4, v.shape) for k, v in network.weights().items()}
     _, g = network.gradient(p, x)
@@ -46,6 +48,14 @@ def test_gradient_matches_finite_differences(design):
             assert full.ravel()[i] == pytest.approx((loss[0] - loss[1]) / 2e-5, rel=1e-3, abs=1e-6)
 
 
+def test_aligned_columns_add_the_mean_of_their_products():
+    network, x = N.Network(ALIGNED, N.Design(factors=2)), batch(4)
+    p = network.weights()
+    a, b = (p["family:a"][x["ids"][:, i : i + 2]] for i in (0, 2))
+    expected = np.stack([(a[row] * b[row]).sum(0) / 2 for row in range(4)])
+    assert np.allclose(network._vector(p, x)[:, -4 - 3 : -4], expected)
+
+
 def test_workers_learn_a_planted_signal_together(spark, monkeypatch):
     monkeypatch.setattr(N, "ROWS_PER_WORKER", 500)
     x = batch(2000)
@@ -61,7 +71,7 @@ def test_workers_learn_a_planted_signal_together(spark, monkeypatch):
     assert all(((found[f"p_{c}"] > 0.5) == (found[f"y_{c}"] == 1)).mean() > 0.9 for c in "abc")
 
 
-@pytest.mark.parametrize("job, folder", [(P.train_fm_heads, "sf0.01"), (P.train_wide_deep, "odd")])
+@pytest.mark.parametrize("job, folder", [(P.train_fm_heads, "sf0.01"), (P.train_wide_deep, "odd"), (P.train_stacked_deepfm, "sf0.01")])
 def test_jobs_score_the_test_users_and_save_their_results(spark, job, folder):
     out = work_path(spark, "network-test")
     found = job(spark, data_dir(folder), out)
