@@ -5,11 +5,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField
 
-# Largest lookup side, in rows, that a join broadcasts to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest lookup side, in bytes of its values, that a join broadcasts to every executor.
+BROADCAST_BYTE_LIMIT = 128 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -38,13 +39,23 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checked_broadcast(lookup: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``lookup`` only when its row count is proven to be at most ``limit``.
+def _value_bytes(field: StructField) -> Column:
+    """About how much memory a value takes: strings and numbers, and arrays of them."""
+    c, kind = F.col(field.name), field.dataType
+    if isinstance(kind, ArrayType):
+        text = F.octet_length(F.concat_ws("", c)) if isinstance(kind.elementType, StringType) else F.lit(0)
+        return F.coalesce(F.greatest(F.size(c), F.lit(0)) * 8 + text, F.lit(0)) + 16
+    return F.coalesce(F.octet_length(c), F.lit(0)) + 16 if isinstance(kind, StringType) else F.lit(8)
+
+
+def checked_broadcast(lookup: DataFrame, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast ``lookup`` only when its values are measured to take at most ``limit`` bytes.
 
     Larger lookups are returned unchanged, so the planner falls back to a shuffle join.
     """
-    n = lookup.count()
-    return F.broadcast(lookup) if n <= limit else lookup
+    row = sum((_value_bytes(f) for f in lookup.schema), F.lit(16)).cast("long")
+    size = lookup.agg(F.sum(row)).first()[0] or 0
+    return F.broadcast(lookup) if size <= limit else lookup
 
 
 def cut_lineage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
