@@ -80,18 +80,25 @@ def hashed_term_counts(tokens: DataFrame, buckets: int = 10_000, key: str = "uid
             .filter(F.col("n") != 0))
 
 
+# Terms whose frequencies are broadcast; any other term has less than this part of all (row, term) pairs.
+COMMON_TERMS = 10_000
+
+
 def tf_idf_weights(tokens: DataFrame, key: str = "uid") -> DataFrame:
     """Exact term weights ``tf * ln((N+1)/(df+1))`` per (key, col_name, term), unnormalised.
 
     N is the row count of the input table; df counts the rows whose tokens include the term.
-    The document-frequency table is joined back on (col_name, term); adaptive execution splits
-    hot terms in that join.
+    Frequencies of the commonest terms are broadcast, so no term with many rows is shuffled to one
+    task; the other terms meet their frequencies in a shuffle join.
     """
-    n_rows = tokens.select(key).distinct().count()
+    n_rows = tokens.groupBy("col_name").count().agg(F.max("count")).first()[0] or 0
     tf = (tokens.select(key, "col_name", F.explode("tokens").alias("term"))
           .groupBy(key, "col_name", "term").agg(F.count(F.lit(1)).alias("tf")))
     dfreq = tf.groupBy("col_name", "term").agg(F.count(F.lit(1)).alias("df"))
-    return (tf.join(dfreq, ["col_name", "term"])
+    term = ["col_name", "term"]
+    common = F.broadcast(dfreq.orderBy(F.desc("df"), *term).limit(COMMON_TERMS))
+    rest = tf.join(common, term, "left_anti").join(dfreq, term)
+    return (tf.join(common, term).unionByName(rest)
             .select(key, "col_name", "term", "tf",
                     (F.col("tf") * F.log(F.lit(n_rows + 1.0) / (F.col("df") + 1.0))).alias("weight")))
 
@@ -186,16 +193,21 @@ def code_sizes(df: DataFrame, cols=CATEGORICAL_COLUMNS) -> list[int]:
     return [0 if row[c] is None else int(row[c]) + 1 for c in cols]
 
 
-def one_hot_codes(df: DataFrame, cols=CATEGORICAL_COLUMNS, sizes=None, key: str = "uid") -> DataFrame:
-    """Active one-hot slot per code column, each column owning K+2 slots; negative codes take the last."""
-    sizes = sizes or code_sizes(df, cols)
+def one_hot_slots(sizes, cols=CATEGORICAL_COLUMNS) -> tuple[Column, int]:
+    """The active slot of each code column, and the number of slots: K+2 a column; negative codes take the last."""
     offsets, total = [], 0
     for k in sizes:
         offsets.append(total)
         total += k + 2
     slots = [F.when(F.col(c) < 0, F.lit(off + k + 1)).otherwise(F.lit(off) + F.col(c)).cast("int")
              for c, off, k in zip(cols, offsets, sizes)]
-    return df.select(key, F.array(*slots).alias("active"), F.lit(total).alias("width"))
+    return F.array(*slots), total
+
+
+def one_hot_codes(df: DataFrame, cols=CATEGORICAL_COLUMNS, sizes=None, key: str = "uid") -> DataFrame:
+    """``(key, active, width)``: the active one-hot slots of every row and the number of slots."""
+    active, width = one_hot_slots(sizes or code_sizes(df, cols), cols)
+    return df.select(key, active.alias("active"), F.lit(width).alias("width"))
 
 
 def cross_pairs(cols=CATEGORICAL_COLUMNS):

@@ -83,12 +83,12 @@ def route_token_families(df: DataFrame, key: str = "uid", cols=ENCODED_TOKEN_COL
 
 
 def parse_numeric_vectors(df: DataFrame, col: str = "numerical_features", key: str = "uid",
-                          out: str = "features", width: int | None = None) -> DataFrame:
-    """Bracketed number strings to zero-padded double arrays of the table's longest row width."""
-    parsed = df.select(key, parse_numeric_tokens(F.col(col)).alias(out))
+                          out: str = "features", width: int | None = None, keep=()) -> DataFrame:
+    """Bracketed number strings to zero-padded double arrays of the table's longest row width, after ``keep``."""
+    parsed = df.select(key, *keep, parse_numeric_tokens(F.col(col)).alias(out))
     if width is None:
         width = parsed.agg(F.max(F.size(out))).first()[0] or 0
-    return parsed.select(key, pad_doubles(F.col(out), width).alias(out))
+    return parsed.withColumn(out, pad_doubles(F.col(out), width))
 
 
 def parse_label_vectors(df: DataFrame, col: str = "label", key: str = "uid", out: str = "labels") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import lower_tokens, pad_ids, split_single_space, strip_punctuation
-from ..session import checked_broadcast
+from ..session import checked_broadcast, cut_lineage
 from ..spec import DEFAULT_SEQUENCE_LENGTH, ENCODED_FAMILIES, ENCODED_TOKEN_COLUMNS, SEQUENCE_LENGTHS
 from .prep import family_expr, long_tokens
 
@@ -24,11 +24,32 @@ def raw_token_counts(df: DataFrame, cols=ENCODED_TOKEN_COLUMNS, key: str = "uid"
             .groupBy("family", "token").agg(F.count(F.lit(1)).alias("freq")))
 
 
+def rank_tokens(counts: DataFrame, out: str) -> DataFrame:
+    """Number each family's tokens from 1 by falling ``freq``, then token.
+
+    Tokens are stored in ranges of that order; a token's number is its place in its range after the
+    sizes of the ranges before, so a family of any size is spread over many tasks.
+    """
+    order = [F.desc("freq"), F.asc("token")]
+    ranges = counts.repartitionByRange(F.asc("family"), *order).withColumn("_range", F.spark_partition_id())
+    stored = cut_lineage(counts.sparkSession, ranges, "token-ranges")
+    earlier = Window.partitionBy("family").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each family and range.
+    sizes = stored.groupBy("family", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("family", "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("family", "_range").orderBy(*order))
+    ranked = stored.withColumn("_place", place).join(F.broadcast(before), ["family", "_range"])
+    return ranked.withColumn(out, (F.col("_before") + F.col("_place")).cast("int")).select(*counts.columns, out)
+
+
+def repeated_tokens(df: DataFrame, cols=ENCODED_TOKEN_COLUMNS, above: int = 5, key: str = "uid") -> DataFrame:
+    """Tokens counted more than ``above`` times per family."""
+    return raw_token_counts(df, cols, key).filter(F.col("freq") > above)
+
+
 def frequent_tokens(df: DataFrame, cols=ENCODED_TOKEN_COLUMNS, above: int = 5, key: str = "uid") -> DataFrame:
     """Tokens counted more than ``above`` times per family, ranked by falling count then token."""
-    freq = raw_token_counts(df, cols, key).filter(F.col("freq") > above)
-    w = Window.partitionBy("family").orderBy(F.desc("freq"), F.asc("token"))
-    return freq.withColumn("freq_rank", F.row_number().over(w).cast("int"))
+    return rank_tokens(repeated_tokens(df, cols, above, key), "freq_rank")
 
 
 def vocabulary_sizes(frequent: DataFrame, families=ENCODED_FAMILIES, slack: int = 100) -> DataFrame:
@@ -48,8 +69,7 @@ def fit_token_index(df: DataFrame, sizes: DataFrame, cols=ENCODED_TOKEN_COLUMNS,
     counts = (long.select(family_expr(F.col("col_name"), cols).alias("family"),
                           F.explode(lower_tokens(F.col("text"))).alias("token"))
               .groupBy("family", "token").agg(F.count(F.lit(1)).alias("freq")))
-    w = Window.partitionBy("family").orderBy(F.desc("freq"), F.asc("token"))
-    ranked = counts.withColumn("token_id", (F.row_number().over(w) + 1).cast("int"))
+    ranked = rank_tokens(counts, "_rank").withColumn("token_id", F.col("_rank") + 1)
     return (ranked.join(F.broadcast(sizes.select("family", "vocab_size")), "family")
             .filter(F.col("token_id") < F.col("vocab_size"))
             .select("family", "token", "freq", "token_id"))
@@ -103,18 +123,27 @@ def fit_text_vocabulary(texts: DataFrame, col: str, max_tokens: int = 1000) -> D
     return top.withColumn("token_id", (F.row_number().over(w) + 1).cast("int"))
 
 
+# Parts of a vocabulary by hash: a word is sought among the few words of its part only.
+WORD_PARTS = 256
+
+
+def _part(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(WORD_PARTS))
+
+
 def vocabulary_map(vocab: DataFrame, max_entries: int) -> Column:
-    """The vocabulary as a map literal; its size is bounded by ``max_entries`` by construction."""
-    rows = vocab.select("word", "token_id").collect()
+    """The vocabulary as a literal array of maps, one for each hash part; ``max_entries`` bounds its size."""
+    rows = vocab.select("word", "token_id", _part(F.col("word")).alias("part")).collect()
     if len(rows) > max_entries:
         raise ValueError("vocabulary larger than its bound")
-    if not rows:
-        return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(F.array(*[F.lit(r["word"]) for r in rows]),
-                             F.array(*[F.lit(r["token_id"]) for r in rows]))
+    parts = [[] for _ in range(WORD_PARTS)]
+    for row in rows:
+        parts[row["part"]] += [F.lit(row["word"]), F.lit(row["token_id"])]
+    return F.array(*[F.create_map(*entries).cast("map<string,int>") for entries in parts])
 
 
 def vectorize(texts: DataFrame, col: str, vocab_map: Column, length: int = 50) -> Column:
     """First ``length`` word ids of a text, unknown as 1, right-padded with 0."""
     words = F.slice(vectorizer_words(F.col(col)), 1, length)
-    return pad_ids(F.transform(words, lambda w: F.coalesce(F.try_element_at(vocab_map, w), F.lit(1))), length)
+    found = F.transform(words, lambda w: F.coalesce(F.try_element_at(F.get(vocab_map, _part(w)), w), F.lit(1)))
+    return pad_ids(found, length)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import norm_label
 from ..operators import behaviour as B
 from ..sources.tables import Tables
 
@@ -65,8 +66,8 @@ def funnel_labels(spark: SparkSession, folder: str) -> DataFrame:
 def attach_outputs_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Click-on-insurance touch counts attached to every snapshot row; users without touches get null."""
     t = Tables(spark, folder)
-    counts = (B.lookback_counts(t.touch_log)
-              .filter((F.col("action") == "click") & (F.col("product_line") == "insure"))
+    clicks = t.touch_log.filter((norm_label(F.col("action")) == "click") & (norm_label(F.col("product_line")) == "insure"))
+    counts = (B.lookback_counts(clicks)
               .select("uid", F.col("n_30").alias("click_insure_30"), F.col("n_180").alias("click_insure_180")))
     return t.user_snapshot.select("uid", "ordered").join(counts, "uid", "left")
 

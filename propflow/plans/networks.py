@@ -50,15 +50,13 @@ def prepare(spark: SparkSession, folder: str, out: str, crosses: bool, dated: bo
     sizes = features.code_sizes(users)
     # Negative and missing codes share the slot after the last one.
     codes = F.array(*[F.when(F.col(c) >= 0, F.col(c)).otherwise(F.lit(k)).cast("int") for c, k in zip(CATEGORICAL_COLUMNS, sizes)])
-    coded = users.select("uid", codes.alias("codes"), *([features.cross_slots().alias("crossed")] if crosses else []))
-    slots = 0
+    coded, slots = users.select("uid", codes.alias("codes")), 0
     if crosses:
-        one_hot = features.one_hot_codes(users, sizes=sizes)
-        width = sum(k + 2 for k in sizes)
+        active, width = features.one_hot_slots(sizes)
         slots = width + features.CROSS_BINS * len(features.cross_pairs())
-        missing = F.transform("active", lambda s: F.coalesce(s, F.lit(width - 1)))
-        coded = coded.join(one_hot.select("uid", missing.alias("active")), "uid")
-        coded = coded.withColumn("slots", F.concat("active", F.transform("crossed", lambda s: s + width))).drop("active", "crossed")
+        missing = F.transform(active, lambda s: F.coalesce(s, F.lit(width - 1)))
+        crossed = F.transform(features.cross_slots(), lambda s: s + width)
+        coded = users.select("uid", codes.alias("codes"), F.concat(missing, crossed).alias("slots"))
     dense = spark.read.parquet(f"{out}/dense").select("uid", "split", F.col("features").alias("numbers"), "labels")
     rows = N.pack_arrays(N.pack_arrays(dense, NUMBERS, "numbers", "double"), len(TARGET_COLUMNS), "labels", "int")
     rows = _scaled(rows).withColumn("holdout", F.pmod(F.xxhash64("uid", F.lit("holdout")), F.lit(5)) == 0)

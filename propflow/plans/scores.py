@@ -53,11 +53,11 @@ def cross_layers(spark: SparkSession, folder: str) -> DataFrame:
 def wide_score(spark: SparkSession, folder: str) -> DataFrame:
     """Wide-part logit and probability from one-hot slots and parsed numbers with rule-given weights."""
     enc = Tables(spark, folder).encoded_users
-    slots = FE.one_hot_codes(enc).select("uid", "active")
-    nums = prep.parse_numeric_vectors(enc)
+    active, _ = FE.one_hot_slots(FE.code_sizes(enc))
+    rows = prep.parse_numeric_vectors(enc, keep=[active.alias("active")])
     logit = (F.lit(-0.2) + scoring._sum(F.transform("active", lambda s: ((s % 11) - 5) / 100.0))
              + scoring.weighted_sum(F.col("features"), lambda i: ((i % 3) - 1) / 10.0))
-    return slots.join(nums, "uid").select("uid", logit.alias("logit"), scoring.sigmoid(logit).alias("probability"))
+    return rows.select("uid", logit.alias("logit"), scoring.sigmoid(logit).alias("probability"))
 
 
 def dense_weights(width: int, units: int = 8):

@@ -14,7 +14,7 @@ from ..spec import ENCODED_LENGTHS, ENCODED_TOKEN_COLUMNS, SEQUENCE_COLUMNS, TAR
 
 
 def _index(encoded: DataFrame, cols=ENCODED_TOKEN_COLUMNS) -> DataFrame:
-    sizes = vocab.vocabulary_sizes(vocab.frequent_tokens(encoded, cols))
+    sizes = vocab.vocabulary_sizes(vocab.repeated_tokens(encoded, cols))
     return vocab.fit_token_index(encoded, sizes, cols)
 
 
@@ -25,7 +25,7 @@ def frequent_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Vocabulary size and embedding width per family."""
-    return vocab.vocabulary_sizes(vocab.frequent_tokens(Tables(spark, folder).encoded_users))
+    return vocab.vocabulary_sizes(vocab.repeated_tokens(Tables(spark, folder).encoded_users))
 
 
 def fit_token_index(spark: SparkSession, folder: str) -> DataFrame:
