@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import portable_hash
-from ..session import checked_broadcast
+from ..session import checked_broadcast, cut_lineage
 from ..spec import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, SNAPSHOT_TOKEN_COLUMNS
 from .prep import categorical_long, long_tokens
 
@@ -94,6 +94,7 @@ def tf_idf_weights(tokens: DataFrame, key: str = "uid") -> DataFrame:
     n_rows = tokens.groupBy("col_name").count().agg(F.max("count")).first()[0] or 0
     tf = (tokens.select(key, "col_name", F.explode("tokens").alias("term"))
           .groupBy(key, "col_name", "term").agg(F.count(F.lit(1)).alias("tf")))
+    tf = cut_lineage(tokens.sparkSession, tf, "term-counts")
     dfreq = tf.groupBy("col_name", "term").agg(F.count(F.lit(1)).alias("df"))
     term = ["col_name", "term"]
     common = F.broadcast(dfreq.orderBy(F.desc("df"), *term).limit(COMMON_TERMS))
