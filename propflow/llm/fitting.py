@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Texts longer than this are not fitted on, so a sample's size has a bound.
 LONGEST_BYTES = 1 << 20
 
 
-def sample_texts(docs: DataFrame, labels: DataFrame, most: int) -> pa.Table:
-    """At most ``most`` random rows ``(text, label)``; ``labels`` has ``doc_id`` and ``label``, null labels are ignored."""
-    chosen = labels.select("doc_id", "label").dropna().orderBy(F.xxhash64("doc_id", F.lit("fit")), "doc_id", "label").limit(most)
+def sample_texts(docs: DataFrame, labels: DataFrame, most: int, even: bool = False) -> pa.Table:
+    """At most ``most`` random rows ``(text, label)``; ``labels`` has ``doc_id`` and ``label``, null labels are ignored.
+
+    ``even`` gives every label the same share, as far as it has rows, so that a rare one is not missed.
+    """
+    labels, chance = labels.select("doc_id", "label").dropna(), F.xxhash64("doc_id", F.lit("fit"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy(chance, "doc_id")) if even else F.lit(1)
+    chosen = labels.withColumn("place", place).filter(F.col("place") <= most).orderBy("place", chance, "doc_id", "label").limit(most)
     texts = docs.select("doc_id", "text").filter(F.octet_length("text") <= LONGEST_BYTES)
-    rows = texts.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id", F.lit("order")), "doc_id").limit(most)
+    rows = texts.join(F.broadcast(chosen), "doc_id").orderBy("place", F.xxhash64("doc_id", F.lit("order")), "doc_id").limit(most)
     return rows.select("text", "label").toArrow().combine_chunks()

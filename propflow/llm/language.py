@@ -130,10 +130,10 @@ class Field:
 def identify_languages(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The language of every whole text: ``doc_id, lang_pred, score`` per row.
 
-    ``labels`` has ``doc_id`` and ``label``; at most 500 labelled documents are fitted on.  A text that
-    is null or has no letter is ``und`` with score 0, and so is every text if there are no labels.
+    ``labels`` has ``doc_id`` and ``label``; at most 500 labelled documents are fitted on, as many of
+    each language as there are, up to an equal share.  A text that is null or has no letter is ``und`` with score 0, and so is every text if there are no labels.
     """
-    rows = sample_texts(docs, labels, FIT_DOCUMENTS)
+    rows = sample_texts(docs, labels, FIT_DOCUMENTS, even=True)
     sent = spark.sparkContext.broadcast(Field(rows["text"].chunk(0), np.array(rows["label"].to_pylist())) if len(rows) else None)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
