@@ -14,18 +14,19 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 FIRST_DIGITS, GROWTH = 64, 32
 
 
-def exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def exact_duplicates(spark: SparkSession, docs: DataFrame, row: str | None = None) -> DataFrame:
     """Rows whose texts are identical once white space is deleted.
 
     Each pass splits every open group by the next bytes of its texts.  A group is closed when one
     row is left in it or its texts have ended, so equality is that of the bytes themselves.  Returns
     per row ``doc_id, keep_id, group_size, kept, text_sha256``: the row with the most code points in
     its original text stays, of those the smallest ``doc_id`` (null last).  Null text counts as empty.
-    Identical rows are told apart by an internal row number, so exactly one of them stays.
+    Identical rows are told apart by a row number, so exactly one of them stays.  ``row`` may name a
+    column that has such numbers; it is then returned too.
     """
     text = F.coalesce("text", F.lit(""))
     rest = F.regexp_replace(text, WHITE_SPACE, "").cast("binary")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.length(text).alias("chars"), rest.alias("rest"))
+    rows = docs.select((F.col(row) if row else F.monotonically_increasing_id()).alias("row"), "doc_id", F.length(text).alias("chars"), rest.alias("rest"))
     rows = cut_lineage(spark, rows.withColumn("sha", F.sha2("rest", 256)).withColumn("group", F.lit(0).cast("long")), "digits")
     columns, closed, width = ["group", "row", "doc_id", "chars", "sha"], [], FIRST_DIGITS
     while True:
@@ -43,4 +44,4 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     best = F.struct(F.col("chars"), F.coalesce(-F.col("doc_id"), F.lit(-(2**63))), -F.col("row"))
     groups = rows.groupBy("group").agg(F.count("*").alias("group_size"), F.max_by(F.struct("doc_id", "row"), best).alias("keep"))
     return rows.join(groups, "group").select(
-        "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), F.col("sha").alias("text_sha256"))
+        "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), F.col("sha").alias("text_sha256"), *([F.col("row").alias(row)] if row else []))
