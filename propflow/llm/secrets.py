@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,26 +16,46 @@ from pyspark.sql import functions as F
 
 from propflow.llm.arrays import slabs
 
-# A candidate is a word of at least this many bytes with this many digits.
+# A word of at least this many bytes with this many digits is a candidate wherever it stands.
 LEAST_BYTES, LEAST_DIGITS = 16, 2
 # Labelled findings that the forest is fitted on, at most.
 FIT_FINDINGS = 20_000
 # English words that hint at a secret, or at none, when they stand in or before a candidate.
 SECRET_WORDS = ("auth", "credential", "key", "passwd", "password", "private", "pwd", "secret", "token")
 HARMLESS_WORDS = ("changeme", "checksum", "commit", "digest", "dummy", "example", "placeholder", "sample", "test", "uuid")
+# What stands between a secret word and its value, in lower case: an assignment, or (the group) only white space.
+_VALUE = re.compile(rb"(?:" + "|".join(SECRET_WORDS).encode() + rb""")(?:[\w.\-\[\]"'()]{0,40}\s*[:=]+>?\s*(?:(?:bearer|basic)\s+)?|(s?["'),.;]{0,3}\s+(?:is\s+)?))(?=\S)""")
+# How keys of well-known services begin.
+KEY_STARTS = r"AKIA|ASIA|ghp_|gho_|ghu_|ghs_|ghr_|github_pat_|glpat-|npm_|sk-|sk_|xox[a-z]-|AIza|ya29\.|eyJ"
+_KEY = re.compile(KEY_STARTS.encode())
 CANDIDATE = "doc_id long, start long, before string, candidate string"
 
 
+def value_places(text: bytes) -> list[int]:
+    """Where values of secret words and keys of well-known services start."""
+    inside = lambda at, kind: at > 0 and kind(text[at - 1 : at])
+    values = [m.end() for m in _VALUE.finditer(text.lower()) if m[1] is None or not inside(m.start(), bytes.isalpha)]
+    return values + [m.start() for m in _KEY.finditer(text) if not inside(m.start(), bytes.isalnum)]
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """Long words with digits, the two words before each, and the UTF-8 byte where it starts in its text."""
+    """Words that may be secrets, the two words before each, and the UTF-8 byte where it starts in its text.
+
+    These are long words with digits and, of any length, values that are assigned to or follow a secret
+    word and keys that begin like those of well-known services.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = batch.column("doc_id").to_pylist(), []
             for lo, _, words in slabs(batch.column("text")):
                 digits = np.append(0, np.cumsum((words.data >= 48) & (words.data < 58)))
-                long_ = (words.ends - words.starts >= LEAST_BYTES) & (digits[words.ends] - digits[words.starts] >= LEAST_DIGITS)
-                for w in np.flatnonzero(long_):
+                likely = (words.ends - words.starts >= LEAST_BYTES) & (digits[words.ends] - digits[words.starts] >= LEAST_DIGITS)
+                for a, b in zip(words.offsets[:-1], words.offsets[1:]):
+                    places = value_places(words.data[a:b].tobytes())
+                    if places:
+                        likely[np.searchsorted(words.ends, a + np.array(places), "right")] = True
+                for w in np.flatnonzero(likely):
                     doc = int(np.searchsorted(words.bounds, w, "right")) - 1
                     text = lambda a, b: words.data[a:b].tobytes().decode()
                     before = max(w - 2, words.bounds[doc])
