@@ -11,14 +11,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from propflow.llm.arrays import slabs
 
 # A word of at least this many bytes with this many digits is a candidate wherever it stands.
 LEAST_BYTES, LEAST_DIGITS = 16, 2
-# Labelled findings that the forest is fitted on, at most.
+# Labelled findings that the forest is fitted on, at most; either label has up to half of them.
 FIT_FINDINGS = 20_000
 # English words that hint at a secret, or at none, when they stand in or before a candidate.
 SECRET_WORDS = ("auth", "credential", "key", "passwd", "password", "private", "pwd", "secret", "token")
@@ -68,7 +68,8 @@ def find_candidates(docs: DataFrame) -> DataFrame:
 def describe(found: DataFrame) -> DataFrame:
     """The forest's inputs: length, character transitions, dictionary coverage, path and neighbouring words."""
     word, before = F.col("candidate"), F.lower("before")
-    value = F.regexp_extract(word, r"([^=:\"']*)[\"',.;)]*$", 1)
+    bare = F.regexp_replace(word, r"(?<![^\p{L}\p{N}])[^\p{L}\p{N}]++$", "")
+    value = F.regexp_extract(bare, r"(?<![^=:\"'])[^=:\"']*+$", 0)
     length = F.greatest(F.length(value), F.lit(1))
     count = lambda text, pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
     hints = lambda words: "(" + "|".join(words) + ")"
@@ -84,6 +85,7 @@ def describe(found: DataFrame) -> DataFrame:
         "dictionary": F.length(F.regexp_replace(value, "[^A-Za-z]|(?i)[bcdfghjklmnpqrstvwxz]{3,}", "")) / length,
         "path": count(word, r"[/\\]|\.[a-z]{2,4}\b|@"),
         "dashes": count(value, "-"),
+        "known": count(word, rf"(?<![A-Za-z0-9])(?:{KEY_STARTS})"),
         "assigned": count(F.concat("before", word), "[=:]"),
         "secret_words": count(F.concat(before, F.lower(word)), hints(SECRET_WORDS)),
         "harmless_words": count(F.concat(before, F.lower(word)), hints(HARMLESS_WORDS)),
@@ -91,12 +93,14 @@ def describe(found: DataFrame) -> DataFrame:
     return found.withColumns({f"_{k}": v.cast("double") for k, v in inputs.items()})
 
 
-INPUTS = [f"_{k}" for k in ("length", "to_digit", "to_letter", "case_change", "repeats", "hex", "upper", "distinct", "dictionary", "path", "dashes", "assigned", "secret_words", "harmless_words")]
+INPUTS = [f"_{k}" for k in ("length", "to_digit", "to_letter", "case_change", "repeats", "hex", "upper", "distinct", "dictionary", "path", "dashes", "known", "assigned", "secret_words", "harmless_words")]
 
 
 def fit_filter(findings: DataFrame) -> PipelineModel:
     """Fit the forest on labelled findings ``before, candidate, label`` (1: a real secret); both labels must occur."""
-    rows = findings.dropna(subset=["candidate", "label"]).fillna("", ["before"]).orderBy(F.xxhash64("candidate", "before")).limit(FIT_FINDINGS)
+    rows = findings.dropna(subset=["candidate", "label"]).fillna("", ["before"])
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("candidate", "before")))
+    rows = rows.withColumn("place", place).filter(F.col("place") <= FIT_FINDINGS // 2)
     forest = RandomForestClassifier(featuresCol="_inputs", labelCol="label", numTrees=40, maxDepth=6, seed=5, probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction")
     return Pipeline(stages=[VectorAssembler(inputCols=INPUTS, outputCol="_inputs"), forest]).fit(describe(rows).withColumn("label", F.col("label").cast("double")))
 
