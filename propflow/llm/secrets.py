@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from propflow.llm.arrays import slabs
+from propflow.llm.fitting import thinned
+from propflow.session import cut_lineage
 
 # A word of at least this many bytes with this many digits is a candidate wherever it stands.
 LEAST_BYTES, LEAST_DIGITS = 16, 2
@@ -98,9 +100,9 @@ INPUTS = [f"_{k}" for k in ("length", "to_digit", "to_letter", "case_change", "r
 
 def fit_filter(findings: DataFrame) -> PipelineModel:
     """Fit the forest on labelled findings ``before, candidate, label`` (1: a real secret); both labels must occur."""
-    rows = findings.dropna(subset=["candidate", "label"]).fillna("", ["before"])
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("candidate", "before")))
-    rows = rows.withColumn("place", place).filter(F.col("place") <= FIT_FINDINGS // 2)
+    chance = F.xxhash64("candidate", "before", "row")
+    rows = thinned(findings.withColumn("row", F.monotonically_increasing_id()), chance, FIT_FINDINGS // 2)
+    rows = rows.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(chance))).filter(F.col("place") <= FIT_FINDINGS // 2)
     forest = RandomForestClassifier(featuresCol="_inputs", labelCol="label", numTrees=40, maxDepth=6, seed=5, probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction")
     return Pipeline(stages=[VectorAssembler(inputCols=INPUTS, outputCol="_inputs"), forest]).fit(describe(rows).withColumn("label", F.col("label").cast("double")))
 
@@ -109,8 +111,12 @@ def scan_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Every candidate of every whole text with the forest's probability that it is a secret.
 
     Returns ``doc_id, start, candidate, score, secret``; ``start`` is a byte offset and ``secret`` means a
-    score of at least 0.5.  Null and empty texts have no candidates; repeated rows are scanned again.
+    score of at least 0.5.  ``findings`` are labelled ones, ``before, candidate, label``; without both labels nothing can be
+    learned, and every score is 0.  Null and empty texts have no candidates; repeated rows are scanned again.
     """
-    scored = fit_filter(findings).transform(describe(find_candidates(docs)))
-    score = vector_to_array("_probability")[1]
+    known = findings.select("before", "candidate", F.col("label").cast("int").alias("label")).dropna(subset=["candidate", "label"]).fillna("", ["before"])
+    known = cut_lineage(docs.sparkSession, known, "findings")
+    scored, score = find_candidates(docs), F.lit(0.0)
+    if known.agg(F.count_distinct("label")).first()[0] > 1:
+        scored, score = fit_filter(known).transform(describe(scored)), vector_to_array("_probability")[1]
     return scored.select("doc_id", "start", "candidate", score.alias("score"), (score >= 0.5).alias("secret"))
