@@ -115,7 +115,8 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8), offsets
 
 
-def _ranges(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+def ranges(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Cut rows that begin at ``offsets`` (with their end) into ranges of about ``size``."""
     lo = 0
     while lo < len(offsets) - 1:
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + size, "right")) - 1)
@@ -125,7 +126,7 @@ def _ranges(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
 
 def row_ranges(texts: pa.Array, size: int = SLAB_BYTES) -> Iterator[tuple[int, int]]:
     """Cut a column of texts into row ranges of about ``size`` bytes."""
-    return _ranges(_buffers(texts)[1], size) if len(texts) else iter(())
+    return ranges(_buffers(texts)[1], size) if len(texts) else iter(())
 
 
 def slabs(texts: pa.Array, fold_case: bool = False, size: int = SLAB_BYTES, classes: np.ndarray = WORDS) -> Iterator[tuple[int, int, Words]]:
@@ -133,5 +134,5 @@ def slabs(texts: pa.Array, fold_case: bool = False, size: int = SLAB_BYTES, clas
     if not len(texts):
         return
     data, offsets = _buffers(texts)
-    for lo, hi in _ranges(offsets, size):
+    for lo, hi in ranges(offsets, size):
         yield lo, hi, Words(data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo], fold_case, classes)

@@ -19,17 +19,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propflow.llm.arrays import row_ranges
+from propflow.llm.arrays import ranges, row_ranges
 from propflow.llm.tokens import word_encoder
 
 # Ids of the vocabulary lie below this; rules fill the rest of 16 bits.
 VOCABULARY = 50_000
 BLOCK_IDS = 2_000_000
+# Text that is encoded at once; the more there is, the more words it repeats.
+ENCODED_BYTES = 16 << 20
+# Ids that a reader returns in one batch; one longer document is a batch of its own.
+OUTPUT_IDS = 1_000_000
 # A pair becomes a rule if it occurs this often in what is left of a block.
 LEAST_COUNT = 200
 SCHEMA = "shard int, block int, first long, n_ids long, doc_ids binary, symbol_ends binary, rules binary, lengths binary, symbols binary"
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * np.uint32(2654435769)) >> np.uint32(14)
+
+
 def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs until none is left: ``(symbols, ends, rules)``.
 
@@ -42,26 +50,30 @@ def compress(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     rules = np.empty((0, 2), np.uint32)
     while len(rules) < 65536 - VOCABULARY and len(symbols) > 1:
         pairs = symbols[:-1] << np.uint32(16) | symbols[1:]
-        ordered = np.sort(pairs[~last[:-1]])
+        slots = _slot(pairs)
+        # Only pairs in a slot that is met often enough can be frequent; just those are counted one by one.
+        likely = np.flatnonzero((np.bincount(slots, minlength=1 << 18) >= LEAST_COUNT)[slots] & ~last[:-1])
+        ordered = np.sort(pairs[likely])
         at = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.empty(0, int)
         counts = np.diff(np.append(at, len(ordered)))
         if not len(counts) or counts.max() < LEAST_COUNT:
             break
         frequent = np.flatnonzero(counts >= max(LEAST_COUNT, counts.max() // 8))
         chosen = ordered[at[frequent[np.argsort(-counts[frequent], kind="stable")]]][: 65536 - VOCABULARY - len(rules)]
-        # Pairs are looked up by a hash; of two with equal hashes the rarer one waits for the next round.
-        slot = lambda x: (x * np.uint32(2654435769)) >> np.uint32(14)
+        # Pairs are looked up by their slot; of two in one slot the rarer one waits for the next round.
         table = np.zeros(1 << 18, np.uint16)
-        table[slot(chosen)[::-1]] = np.arange(len(chosen), 0, -1)
-        chosen_at = table[slot(chosen)] == np.arange(1, len(chosen) + 1)
+        table[_slot(chosen)[::-1]] = np.arange(len(chosen), 0, -1)
+        chosen_at = table[_slot(chosen)] == np.arange(1, len(chosen) + 1)
         number = np.cumsum(chosen_at) - 1
-        rule = table[slot(pairs)]
-        hit = np.flatnonzero((rule > 0) & ~last[:-1])
-        hit = hit[chosen[rule[hit] - 1] == pairs[hit]]
+        rule = table[slots[likely]]
+        hit = np.flatnonzero(rule)
+        hit = hit[chosen[rule[hit] - 1] == pairs[likely[hit]]]
+        rule, hit = rule[hit], likely[hit]
         starts = np.append(True, np.diff(hit) > 1)  # of overlapping pairs, take every second
         place = np.arange(len(hit))
-        hit = hit[(place - np.maximum.accumulate(np.where(starts, place, 0))) % 2 == 0]
-        symbols[hit] = VOCABULARY + len(rules) + number[rule[hit] - 1]
+        taken = (place - np.maximum.accumulate(np.where(starts, place, 0))) % 2 == 0
+        rule, hit = rule[taken], hit[taken]
+        symbols[hit] = VOCABULARY + len(rules) + number[rule - 1]
         last[hit] = last[hit + 1]
         keep = np.ones(len(symbols), bool)
         keep[hit + 1] = False
@@ -89,18 +101,18 @@ class Block:
         self.rules = np.frombuffer(row["rules"], "<u2").reshape(-1, 2)
         self.lengths = np.concatenate([np.ones(VOCABULARY, np.int64), np.frombuffer(row["lengths"], "<u4")])
 
-    def expansions(self) -> list[bytes]:
-        """The ids that each symbol stands for."""
-        out = [x.tobytes() for x in np.arange(VOCABULARY, dtype="<u4")]
-        for a, b in self.rules.tolist():
-            out.append(out[a] + out[b])
-        return out
-
-    def documents(self) -> Iterator[bytes]:
-        """All ids of each document."""
-        table, symbols, ends = self.expansions(), self.symbols.tolist(), self.ends.tolist()
-        for lo, hi in zip(ends, ends[1:]):
-            yield b"".join([table[s] for s in symbols[lo:hi]])
+    def ids(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all documents, one after another, and where each document ends."""
+        starts = np.arange(VOCABULARY + len(self.rules))
+        starts[VOCABULARY:] += np.cumsum(self.lengths[VOCABULARY:] - 1) - (self.lengths[VOCABULARY:] - 1)
+        table = np.arange(int(starts[-1] + self.lengths[-1]), dtype=np.uint32)
+        for (a, b), at in zip(self.rules.tolist(), starts[VOCABULARY:].tolist()):  # a rule only refers to earlier ones
+            n, m = self.lengths[a], self.lengths[b]
+            table[at : at + n] = table[starts[a] : starts[a] + n]
+            table[at + n : at + n + m] = table[starts[b] : starts[b] + m]
+        counts = self.lengths[self.symbols]
+        after = np.append(0, np.cumsum(counts))
+        return table[np.repeat(starts[self.symbols] - after[:-1], counts) + np.arange(after[-1])], after[self.ends[1:]]
 
     def read(self, i: int, start: int, n: int) -> list[int]:
         """``n`` ids of document ``i`` from its id number ``start`` on, expanding only the symbols that hold them."""
@@ -144,7 +156,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer_file: str, end_id: in
 
         size = 0
         for batch in batches:
-            for lo, hi in row_ranges(batch.column("text")):
+            for lo, hi in row_ranges(batch.column("text"), ENCODED_BYTES):
                 part = batch.slice(lo, hi - lo)
                 shard = part.column("shard")[0].as_py()
                 doc_ids += part.column("doc_id").to_pylist()
@@ -167,15 +179,12 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                block, tokens, size, start, at = Block(row), [], 0, row["start"], 0
-                for i, ids in enumerate(block.documents(), 1):
-                    tokens.append(ids)
-                    size += len(ids)
-                    if size > 4 << 20 or i == len(block.doc_ids):
-                        lengths = np.array([len(x) // 4 for x in tokens])
-                        starts = start + np.cumsum(lengths) - lengths
-                        yield pa.RecordBatch.from_arrays([pa.array(block.doc_ids[at:i]), pa.array(starts), pa.array(tokens, pa.binary())], ["doc_id", "start", "tokens"])
-                        start, at, tokens, size = start + int(lengths.sum()), i, [], 0
+                block = Block(row)
+                ids, ends = block.ids()
+                starts = np.append(0, ends[:-1])
+                for lo, hi in ranges(np.append(0, ends), OUTPUT_IDS):
+                    tokens = pa.LargeBinaryArray.from_buffers(pa.large_binary(), hi - lo, [None, pa.py_buffer(4 * np.append(starts[lo], ends[lo:hi]).astype(np.int64)), pa.py_buffer(ids)])
+                    yield pa.RecordBatch.from_arrays([pa.array(block.doc_ids[lo:hi]), pa.array(row["start"] + starts[lo:hi]), tokens.cast(pa.binary())], ["doc_id", "start", "tokens"])
 
     blocks = spark.read.parquet(path)
     shards = blocks.groupBy("shard").agg(F.sum("n_ids").alias("n"))  # as many rows as the file has shards

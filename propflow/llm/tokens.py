@@ -6,6 +6,14 @@ import os
 from array import array
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Marks that a pre-tokenizer always cuts from a letter before them, and keeps together.
+MARKS = ".,;:!?#$%&*"
+# Letters before this one go to the model one by one as they are.
+LATIN_END = "\u0130"
 # New words after which a Python process forgets those it has not met since the last time it forgot some.
 REMEMBERED_WORDS = 500_000
 
@@ -31,6 +39,7 @@ class _Pieces(dict):
         show = lambda text: tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text)
         self.tokenizer, self.model, self.space, self.heads = tokenizer, tokenizer.model, space, self if heads is None else heads
         self.letters, shown = _Letters(show), show(f"{space}ab")
+        self.letters[10] = "\n"  # stands between words that are looked up together
         self.mark = shown[0][0].removesuffix("ab")
         self.plain = [x for x, _ in shown] == [f"{self.mark}ab"]
         self.earlier: dict[str, bytes | None] = {}
@@ -40,15 +49,22 @@ class _Pieces(dict):
         self.earlier = dict(self)
         self.clear()
 
+    def learn(self, pieces: list[str]) -> None:
+        """Look up new Latin words together, which takes less time than one by one."""
+        latin = [p for p in pieces if self.plain and p.isalpha() and (p.isascii() or max(p) < LATIN_END) and p not in self.earlier]
+        model, mark = self.model.tokenize, self.mark
+        for piece, shown in zip(latin, "\n".join(latin).translate(self.letters).split("\n")):
+            self[piece] = array("I", [t.id for t in model(mark + shown)]).tobytes()
+
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _ids(self, piece: str) -> bytes | None:
         if self.space and (not piece or piece[0].isspace()):
             return None  # the space before it belongs to a longer run
-        if self.plain and piece.isalpha() and max(piece) < "\u0130":  # Latin letters go to the model as they are
+        if self.plain and piece.isalpha() and (piece.isascii() or max(piece) < LATIN_END):
             return array("I", [t.id for t in self.model.tokenize(self.mark + piece.translate(self.letters))]).tobytes()
-        word = piece.rstrip(".,")
+        word = piece.rstrip(MARKS)
         if len(word) < len(piece) and word[-1:].isalpha():
             return self[word] + self.heads[piece[len(word) :]]
         lines = piece.split("\n")
@@ -82,20 +98,37 @@ class WordEncoder:
         self.heads = _Pieces(self.tokenizer, "")
         self.words = _Pieces(self.tokenizer, " ", self.heads)
 
-    def _text(self, text: str) -> bytes:
-        words = text.split(" ")
-        look_up = self.words.__getitem__
-        try:
-            return self.heads[words[0]] + b"".join(map(look_up, words[1:])) + self.end
-        except TypeError:
-            return self.heads.whole(text) + self.end
-
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, then the end id, as little-endian unsigned 32-bit numbers."""
         for pieces in (self.heads, self.words):
             if len(pieces) > REMEMBERED_WORDS:
                 pieces.forget()
-        return [self._text(t or "") for t in texts]
+        if not texts:
+            return []
+        texts = [t or "" for t in texts]
+        words = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self.words.learn([w for w in distinct if w not in self.words])
+        ids = list(map(self.words.__getitem__, distinct))
+        # Each text is the first word without a space, the others with one, and the end; all are numbers of entries.
+        first, order = words.offsets.to_numpy(), coded.indices.to_numpy().astype(np.int64)
+        order[first[:-1]] = len(ids) + np.arange(len(texts))
+        order = np.insert(order, first[1:], len(ids) + len(texts))
+        ids += [self.heads[t.partition(" ")[0]] for t in texts]
+        ids.append(self.end)
+        bounds = first + np.arange(len(first))
+        odd = np.array([x is None for x in ids])
+        whole = np.flatnonzero(np.add.reduceat(odd[order], bounds[:-1]))
+        sizes = np.array([len(x or b"") for x in ids]) // 4
+        table, starts, counts = np.frombuffer(b"".join(filter(None, ids)), np.uint32), (np.cumsum(sizes) - sizes)[order], sizes[order]
+        after = np.append(0, np.cumsum(counts))
+        joined = table[np.repeat(starts - after[:-1], counts) + np.arange(after[-1])].tobytes()
+        ends = (4 * after[bounds]).tolist()
+        out = [joined[lo:hi] for lo, hi in zip(ends, ends[1:])]
+        for i in whole:
+            out[i] = self.heads.whole(texts[i]) + self.end
+        return out
 
 
 @cache
