@@ -288,7 +288,7 @@ def attribute_conversions(conversions: DataFrame, touches: DataFrame, lookback_d
 
 def daily_new_old_users(visits: DataFrame) -> DataFrame:
     """Per day, the users whose first visit of all falls on it, and the other users that visit."""
-    days = visits.filter(F.col("uid").isNotNull()).select("uid", F.date_format("ts", "yyyyMMdd").cast("int").alias("p_date")).distinct()
+    days = visits.filter(F.col("uid").isNotNull()).select("uid", compact_date(utc_date(F.col("ts"))).cast("int").alias("p_date")).distinct()
     new = days.groupBy("uid").agg(F.min("p_date").alias("p_date")).groupBy("p_date").agg(F.count("*").alias("new_users"))
     all_ = days.groupBy("p_date").agg(F.count("*").alias("users"))
     first = F.coalesce("new_users", F.lit(0))

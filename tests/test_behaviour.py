@@ -47,3 +47,15 @@ def test_recency_day_before_is_one(spark):
     df = spark.createDataFrame(rows, "touch_id long, uid string, ts timestamp, action string, product_line string")
     got = {(r.uid, r.days_since) for r in touch_recency(df).collect()}
     assert got == {("u1", 1)}
+
+
+def test_days_are_utc_in_any_session(spark):
+    path = data_dir("odd")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for job, sql in CASES:
+            if "ts" not in "".join(job(spark, path).columns):  # instants are shown in the session's own zone
+                assert_same(job(spark, path), duck(path), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
