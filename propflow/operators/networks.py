@@ -47,7 +47,8 @@ class Design:
     """The parts of a network.  With ``joined`` the heads read the parts' last vectors, else the sum of their logits.
 
     ``stack`` names the units of factorization layers with ``factors`` factors each; it needs ``joined``.
-    ``focal`` is (alpha, gamma) of a focal loss; without it the loss is cross-entropy.
+    ``focal`` is (alpha, gamma) of a focal loss; without it the loss is cross-entropy.  ``dropout`` is the share
+    of the tower's hidden values that each training batch leaves out.
     """
 
     factors: int = 0
@@ -57,6 +58,7 @@ class Design:
     wide: bool = False
     joined: bool = False
     focal: tuple[float, float] | None = None
+    dropout: float = 0.0
 
 
 def _sum_rows(ids: np.ndarray, grad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,6 +113,11 @@ class Network:
         d = self.design
         return [sum(self.widths) if d.crosses else 0, d.stack[-1] if d.stack else 0, d.tower[-1] if d.tower else 0]
 
+    def masks(self, rng: np.random.Generator, rows: int) -> dict[str, list[np.ndarray]]:
+        """Random dropout masks of the tower's layers for one batch; what stays is scaled up to the same mean."""
+        keep = 1 - self.design.dropout
+        return {"masks": [(rng.random((rows, n), np.float32) < keep) / np.float32(keep) for n in self.design.tower]} if keep < 1 else {}
+
     def _ids(self, x: dict, column: int) -> np.ndarray:
         return x["ids"][:, self.starts[column] : self.starts[column + 1]]
 
@@ -148,7 +155,8 @@ class Network:
         if d.tower:
             kept["tower"] = [v]
             for i in range(len(d.tower)):
-                kept["tower"].append(np.maximum(kept["tower"][-1] @ p[f"tower:w{i}"] + p[f"tower:b{i}"], 0))
+                hidden = np.maximum(kept["tower"][-1] @ p[f"tower:w{i}"] + p[f"tower:b{i}"], 0)
+                kept["tower"].append(hidden * x["masks"][i] if "masks" in x else hidden)
             last.append(kept["tower"][-1])
             if not d.joined:
                 logit = logit + last[-1] @ p["tower:out"]
@@ -194,7 +202,7 @@ class Network:
                 g["tower:out"] = kept["tower"][-1].T @ top[:, 0]
                 dh = top * p["tower:out"]
             for i in reversed(range(len(d.tower))):
-                dh = dh * (kept["tower"][i + 1] > 0)
+                dh = dh * (kept["tower"][i + 1] > 0) * (x["masks"][i] if "masks" in x else 1)
                 g[f"tower:w{i}"], g[f"tower:b{i}"] = kept["tower"][i].T @ dh, dh.sum(0)
                 dh = dh @ p[f"tower:w{i}"].T
             dv += dh
@@ -266,23 +274,25 @@ def _arrays(pdf: pd.DataFrame) -> dict[str, np.ndarray]:
     return {k: np.stack(pdf[k].to_numpy()).astype(t) for k, t in kinds.items() if k in pdf}
 
 
-def fit(rows: DataFrame, network: Network, epochs: int = 100, patience: int = 5, rate: float = 0.002, seed: int = 42, batch_rows: int = BATCH_ROWS) -> tuple[dict, list[tuple[int, float, float]]]:
+def fit(rows: DataFrame, network: Network, epochs: int = 100, patience: int = 5, rate: float = 0.002, seed: int = 42, batch_rows: int = BATCH_ROWS,
+        plateau: int = 2, floor: float = 0.001) -> tuple[dict, list[tuple[int, float, float, float]]]:
     """Train on the rows whose ``holdout`` is false and stop when the loss of the others no longer falls.
 
     ``rows`` must be a stored table, as every epoch reads it.  Returns the weights with the least
-    held-out loss and ``(epoch, training loss, held-out loss)`` per epoch, both per row and for the
-    weights that the epoch started from or passed through.
+    held-out loss and ``(epoch, training loss, held-out loss, rate)`` per epoch, losses per row and for the
+    weights that the epoch started from or passed through.  After every ``plateau`` epochs without a lower
+    held-out loss, the rate is multiplied by 0.4, but stays at ``floor`` or above.
     """
     spark = rows.sparkSession
     data = rows.coalesce(max(1, min(MOST_WORKERS, -(-rows.count() // ROWS_PER_WORKER))))
     like = network.weights(seed)
     zero = {k: np.zeros_like(v) for k, v in like.items()}
-    state, steps, best, history = _flat(like, zero, zero), 0, like, []
+    state, steps, best, history, floor = _flat(like, zero, zero), 0, like, [], min(floor, rate)
     for epoch in range(epochs + 1):
-        sent = spark.sparkContext.broadcast((state, steps))
+        sent = spark.sparkContext.broadcast((state, steps, rate))
 
         def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            flat, step = sent.value
+            flat, step, now = sent.value
             start, *_ = _shaped(flat[: len(flat) // 3], like)
             p, first, second = _shaped(flat, like)
             seen, loss, held, held_loss = 0, 0.0, 0, 0.0
@@ -298,9 +308,10 @@ def fit(rows: DataFrame, network: Network, epochs: int = 100, patience: int = 5,
                 x, order = _arrays(own), rng.permutation(len(own))
                 for at in range(0, len(own), batch_rows):
                     batch = {k: v[order[at : at + batch_rows]] for k, v in x.items()}
+                    batch |= network.masks(rng, len(batch["labels"]))
                     step += 1
                     value, g = network.gradient(p, batch)
-                    _step(p, first, second, g, step, rate)
+                    _step(p, first, second, g, step, now)
                     seen, loss = seen + len(batch["labels"]), loss + value * len(batch["labels"])
             flat = _flat(p, first, second)
             for i in range(0, len(flat), CHUNK):
@@ -319,29 +330,32 @@ def fit(rows: DataFrame, network: Network, epochs: int = 100, patience: int = 5,
         if not done or not done[0]["rows"]:
             break
         held_loss = done[0]["held_loss"] / max(done[0]["held"], 1)
-        history.append((epoch, done[0]["loss"] / done[0]["rows"], held_loss))
+        history.append((epoch, done[0]["loss"] / done[0]["rows"], held_loss, rate))
         least = min(range(len(history)), key=lambda i: history[i][2])
         if least == epoch:
             best = _shaped(state[: len(state) // 3], like)[0]
         if epoch - least >= patience:
             break
+        if epoch > least and (epoch - least) % plateau == 0:
+            rate = max(0.4 * rate, floor)
         state, steps = np.concatenate([np.frombuffer(r["part"], np.float32) for r in done]), done[0]["steps"]
     return best, history
 
 
 def predict(rows: DataFrame, network: Network, weights: dict, names: list[str]) -> DataFrame:
-    """``uid``, the flags as ``y_NAME`` and the probabilities as ``p_NAME``."""
+    """``uid``, the flags as ``y_NAME`` if ``rows`` has ``labels``, and the probabilities as ``p_NAME``."""
     sent = rows.sparkSession.sparkContext.broadcast(weights)
+    flags = [f"y_{n}" for n in names] if "labels" in rows.columns else []
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if len(pdf):
                 x = _arrays(pdf)
                 prob = network.forward(sent.value, x)[0].astype(float)
-                yield pd.DataFrame({"uid": pdf["uid"].to_numpy(), **{f"y_{n}": x["labels"][:, i].astype(int) for i, n in enumerate(names)},
+                yield pd.DataFrame({"uid": pdf["uid"].to_numpy(), **{y: x["labels"][:, i].astype(int) for i, y in enumerate(flags)},
                                     **{f"p_{n}": prob[:, i] for i, n in enumerate(names)}})
 
-    return rows.mapInPandas(run, ", ".join(["uid string", *(f"y_{n} int" for n in names), *(f"p_{n} double" for n in names)]))
+    return rows.mapInPandas(run, ", ".join(["uid string", *(f"{y} int" for y in flags), *(f"p_{n} double" for n in names)]))
 
 
 def pack_arrays(df: DataFrame, width: int, col: str, kind: str):

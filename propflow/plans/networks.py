@@ -6,10 +6,12 @@ returns the probabilities of the held-out users.
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import features, metrics
+from ..operators import features, metrics, prep, vocab
 from ..operators import networks as N
 from ..session import cut_lineage, work_path
 from ..sources import store
@@ -20,12 +22,34 @@ from .sequences import encode_sequence_inputs
 NUMBERS = 32
 
 
-def _scaled(rows: DataFrame) -> DataFrame:
-    """Numbers as z-scores by the training rows' means and deviations, kept within 5 deviations."""
+def _scaling(rows: DataFrame) -> list[tuple[float, float]]:
+    """Mean and deviation of each number over the training rows."""
     x = F.col("numbers")
     stats = rows.filter("split = 'train'").agg(*[F.struct(F.avg(x[i]).alias("m"), F.stddev_pop(x[i]).alias("s")).alias(f"n{i}") for i in range(NUMBERS)]).first()
-    scores = [F.greatest(F.lit(-5.0), F.least(F.lit(5.0), (x[i] - F.lit(m or 0.0)) / F.lit(s or 1.0))) for i, (m, s) in enumerate(stats)]
-    return rows.withColumn("numbers", F.array(*scores))
+    return [(m or 0.0, s or 1.0) for m, s in stats]
+
+
+def _scaled(rows: DataFrame, scaling: list[tuple[float, float]]) -> DataFrame:
+    """Numbers as z-scores, kept within 5 deviations."""
+    x = F.col("numbers")
+    return rows.withColumn("numbers", F.array(*[F.greatest(F.lit(-5.0), F.least(F.lit(5.0), (x[i] - F.lit(m)) / F.lit(s))) for i, (m, s) in enumerate(scaling)]))
+
+
+def _joined_ids(sequences: DataFrame, lengths: dict[str, int]) -> DataFrame:
+    """The ids of all token columns of a user in one array."""
+    own = [F.coalesce(F.max(F.when(F.col("col_name") == c, F.col("ids"))), F.array_repeat(F.lit(0), n)) for c, n in lengths.items()]
+    return sequences.groupBy("uid").agg(F.concat(*own).alias("ids"))
+
+
+def _coded(users: DataFrame, sizes: list[int], crosses: bool) -> DataFrame:
+    """Category codes, and with ``crosses`` one-hot slots.  Codes that are negative, missing or unseen in training share the one after the last."""
+    seen = users.withColumns({c: F.when(F.col(c) < k, F.col(c)) for c, k in zip(CATEGORICAL_COLUMNS, sizes)})
+    codes = F.array(*[F.when(F.col(c) >= 0, F.col(c)).otherwise(F.lit(k)).cast("int") for c, k in zip(CATEGORICAL_COLUMNS, sizes)])
+    if not crosses:
+        return seen.select("uid", codes.alias("codes"))
+    active, width = features.one_hot_slots(sizes)
+    missing = F.transform(active, lambda s: F.coalesce(s, F.lit(width - 1)))
+    return seen.select("uid", codes.alias("codes"), F.concat(missing, F.transform(features.cross_slots(), lambda s: s + width)).alias("slots"))
 
 
 def with_dated_products(users: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -34,49 +58,46 @@ def with_dated_products(users: DataFrame, snapshot: DataFrame) -> DataFrame:
     return users.join(snapshot.select("uid", *columns), "uid", "left")
 
 
-def prepare(spark: SparkSession, folder: str, out: str, crosses: bool, dated: bool = False) -> tuple[DataFrame, N.Inputs]:
-    """One stored row per user with ids, codes, numbers, flags and split.
+def _users(spark: SparkSession, folder: str, dated: bool) -> tuple[DataFrame, dict[str, int]]:
+    """The users and the length of each of their token columns."""
+    tables = Tables(spark, folder)
+    if not dated:
+        return tables.encoded_users, dict(ENCODED_LENGTHS)
+    users = cut_lineage(spark, with_dated_products(tables.encoded_users, tables.user_snapshot), "dated-products")
+    return users, ENCODED_LENGTHS | {c: DATED_LENGTH for product, date in DATED_PRODUCTS.items() for c in (f"dated_{product}", date)}
+
+
+def prepare(spark: SparkSession, folder: str, out: str, crosses: bool, dated: bool = False) -> tuple[DataFrame, N.Inputs, dict]:
+    """One stored row per user with ids, codes, numbers, flags and split; and what scoring must know to prepare users alike.
 
     With ``crosses`` it has one-hot slots too, with ``dated`` also products and dates, position by position.
     """
-    tables = Tables(spark, folder)
-    users, lengths = tables.encoded_users, dict(ENCODED_LENGTHS)
-    if dated:
-        users = cut_lineage(spark, with_dated_products(users, tables.user_snapshot), "dated-products")
-        lengths |= {c: DATED_LENGTH for product, date in DATED_PRODUCTS.items() for c in (f"dated_{product}", date)}
+    users, lengths = _users(spark, folder, dated)
     encode_sequence_inputs(spark, folder, out, users, lengths)
-    own = [F.coalesce(F.max(F.when(F.col("col_name") == c, F.col("ids"))), F.array_repeat(F.lit(0), n)) for c, n in lengths.items()]
-    ids = spark.read.parquet(f"{out}/sequences").groupBy("uid").agg(F.concat(*own).alias("ids"))
+    ids = _joined_ids(spark.read.parquet(f"{out}/sequences"), lengths)
     sizes = features.code_sizes(users)
-    # Negative and missing codes share the slot after the last one.
-    codes = F.array(*[F.when(F.col(c) >= 0, F.col(c)).otherwise(F.lit(k)).cast("int") for c, k in zip(CATEGORICAL_COLUMNS, sizes)])
-    coded, slots = users.select("uid", codes.alias("codes")), 0
-    if crosses:
-        active, width = features.one_hot_slots(sizes)
-        slots = width + features.CROSS_BINS * len(features.cross_pairs())
-        missing = F.transform(active, lambda s: F.coalesce(s, F.lit(width - 1)))
-        crossed = F.transform(features.cross_slots(), lambda s: s + width)
-        coded = users.select("uid", codes.alias("codes"), F.concat(missing, crossed).alias("slots"))
+    slots = features.one_hot_slots(sizes)[1] + features.CROSS_BINS * len(features.cross_pairs()) if crosses else 0
     dense = spark.read.parquet(f"{out}/dense").select("uid", "split", F.col("features").alias("numbers"), "labels")
     rows = N.pack_arrays(N.pack_arrays(dense, NUMBERS, "numbers", "double"), len(TARGET_COLUMNS), "labels", "int")
-    rows = _scaled(rows).withColumn("holdout", F.pmod(F.xxhash64("uid", F.lit("holdout")), F.lit(5)) == 0)
-    rows.join(coded, "uid").join(ids, "uid").write.parquet(f"{out}/inputs")
+    scaling = _scaling(rows)
+    rows = _scaled(rows, scaling).withColumn("holdout", F.pmod(F.xxhash64("uid", F.lit("holdout")), F.lit(5)) == 0)
+    rows.join(_coded(users, sizes, crosses), "uid").join(ids, "uid").write.parquet(f"{out}/inputs")
     vocabulary = {r["family"]: r["n"] for r in store.load_vocabulary(spark, f"{out}/vocabulary").groupBy("family").agg((F.max("token_id") + 1).alias("n")).collect()}
     sequences = tuple((family_of(c), n) for c, n in lengths.items())
     aligned = tuple((i, i + 1) for i in range(len(ENCODED_LENGTHS), len(lengths), 2))
     families = {f: (n := vocabulary.get(f, 2), features.embed_width(n, 2)) for f, _ in sequences}
     inputs = N.Inputs(sequences, families, tuple((k + 1, features.embed_width(k)) for k in sizes), NUMBERS, slots, aligned)
-    return spark.read.parquet(f"{out}/inputs"), inputs
+    return spark.read.parquet(f"{out}/inputs"), inputs, {"sizes": sizes, "scaling": scaling, "dated": dated}
 
 
 def train_network(spark: SparkSession, folder: str, design: N.Design, name: str, out: str | None = None, dated: bool = False, **fitting) -> DataFrame:
     """Prepare the inputs, train ``design`` with early stopping and score the test users; ``fitting`` goes to ``fit``."""
     out = out or work_path(spark, name)
-    rows, inputs = prepare(spark, folder, out, design.wide, dated)
+    rows, inputs, preparation = prepare(spark, folder, out, design.wide, dated)
     network = N.Network(inputs, design)
     weights, history = N.fit(rows.filter("split = 'train'"), network, **fitting)
-    store.save_weights(spark, weights, f"{out}/model", {"network": name, "hash": "md5_32" if design.wide else None})
-    spark.createDataFrame(history, "epoch int, training_loss double, validation_loss double").coalesce(1).write.parquet(f"{out}/history")
+    store.save_weights(spark, weights, f"{out}/model", {"network": name, "hash": "md5_32" if design.wide else None, "inputs": asdict(inputs), "design": asdict(design), **preparation})
+    spark.createDataFrame(history, "epoch int, training_loss double, validation_loss double, rate double").coalesce(1).write.parquet(f"{out}/history")
     N.predict(rows.filter("split = 'test'"), network, weights, list(TARGET_COLUMNS)).write.parquet(f"{out}/predictions")
     found = spark.read.parquet(f"{out}/predictions")
     heads = [(t, f"y_{t}", f"p_{t}") for t in TARGET_COLUMNS]
@@ -89,6 +110,29 @@ def train_network(spark: SparkSession, folder: str, design: N.Design, name: str,
     return found.select("uid", *[f"p_{t}" for t in TARGET_COLUMNS])
 
 
+def score_with_network(spark: SparkSession, folder: str, model_dir: str) -> DataFrame:
+    """Probabilities of all users of ``folder`` by a saved network, with the vocabularies and scaling of its training.
+
+    Nothing is fitted, labels are not read, and a ``model_dir`` without a network is an error.
+    """
+    weights, meta = store.load_weights(spark, f"{model_dir}/model")
+    index = store.load_vocabulary(spark, f"{model_dir}/vocabulary")
+    network = N.Network(N.Inputs(**meta["inputs"]), N.Design(**meta["design"]))
+    users, lengths = _users(spark, folder, meta["dated"])
+    ids = _joined_ids(vocab.encode_sequences(users, index, tuple(lengths), lengths=lengths), lengths)
+    numbers = prep.parse_numeric_vectors(users).select("uid", F.col("features").alias("numbers"))
+    numbers = _scaled(N.pack_arrays(numbers, NUMBERS, "numbers", "double"), meta["scaling"])
+    rows = numbers.join(_coded(users, meta["sizes"], network.design.wide), "uid").join(ids, "uid")
+    return N.predict(rows, network, {k: v.astype("float32") for k, v in weights.items()}, list(TARGET_COLUMNS))
+
+
+def train_then_score_fm_heads(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Train and save the factorization machine, then score every user from the saved files only."""
+    out = out or work_path(spark, "fm-heads")
+    train_fm_heads(spark, folder, out)
+    return score_with_network(spark, folder, out)
+
+
 def train_fm_heads(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """A factorization machine with 5 factors, whose logit feeds all heads."""
     return train_network(spark, folder, N.Design(factors=5), "fm-heads", out)
@@ -101,12 +145,12 @@ def train_wide_deep(spark: SparkSession, folder: str, out: str | None = None) ->
 
 def train_deepfm(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """A factorization machine with 16 factors beside a tower on the same embeddings."""
-    return train_network(spark, folder, N.Design(factors=16, tower=(1024, 512, 256)), "deepfm", out)
+    return train_network(spark, folder, N.Design(factors=16, tower=(1024, 512, 256), dropout=0.1), "deepfm", out)
 
 
 def train_cross_network(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Three cross layers beside a tower; the heads read both."""
-    return train_network(spark, folder, N.Design(crosses=3, tower=(1024, 512, 256), joined=True), "cross-network", out)
+    return train_network(spark, folder, N.Design(crosses=3, tower=(1024, 512, 256), joined=True, dropout=0.1), "cross-network", out)
 
 
 def train_stacked_deepfm(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -114,5 +158,5 @@ def train_stacked_deepfm(spark: SparkSession, folder: str, out: str | None = Non
 
     ``encoded_users`` has no dates, so dated products come from ``user_snapshot``.
     """
-    design = N.Design(factors=2, stack=(100, 80, 50), tower=(200, 100, 100, 50), joined=True, focal=(0.5, 3.0))
+    design = N.Design(factors=2, stack=(100, 80, 50), tower=(200, 100, 100, 50), joined=True, focal=(0.5, 3.0), dropout=0.1)
     return train_network(spark, folder, design, "stacked-deepfm", out, dated=True, patience=8, rate=0.005, batch_rows=8192)

@@ -1,5 +1,7 @@
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from propflow.operators import networks as N
@@ -13,6 +15,7 @@ DESIGNS = {
     "wide and deep": N.Design(tower=(6, 4), wide=True),
     "both on shared embeddings": N.Design(factors=3, tower=(6, 4)),
     "cross layers": N.Design(crosses=3, tower=(6, 4), joined=True),
+    "dropout": N.Design(tower=(6, 4), dropout=0.4),
     "factorization layers": N.Design(factors=2, stack=(5, 3), tower=(6, 4), joined=True, focal=(0.3, 3.0)),
 }
 
@@ -29,6 +32,7 @@ def batch(n, seed=0):
 def test_gradient_matches_finite_differences(design):
     network, x = N.Network(ALIGNED if design.stack else INPUTS, design), batch(9)
     r = np.random.default_rng(1)
+    x |= network.masks(r, 9)
     p = {k: r.normal(0, 0.4, v.shape) for k, v in network.weights().items()}
     _, g = network.gradient(p, x)
     assert g.keys() == p.keys()
@@ -68,6 +72,8 @@ def test_workers_learn_a_planted_signal_together(spark, monkeypatch):
     assert min(h[2] for h in history) < 0.4 * history[0][2]
     found = N.predict(data.filter("holdout"), network, weights, ["a", "b", "c"]).toPandas()
     assert len(found) == 400
+    rates = [h[3] for h in N.fit(data, N.Network(INPUTS, N.Design(factors=2)), epochs=14, patience=12, rate=0.5, floor=0.01)[1]]
+    assert rates[0] == 0.5 and min(rates) < 0.5 and all(b == a or b == max(0.4 * a, 0.01) for a, b in zip(rates, rates[1:]))
     assert all(((found[f"p_{c}"] > 0.5) == (found[f"y_{c}"] == 1)).mean() > 0.9 for c in "abc")
 
 
@@ -82,3 +88,17 @@ def test_jobs_score_the_test_users_and_save_their_results(spark, job, folder):
     assert all(0 <= p <= 1 for r in rows for p in r[1:])
     assert spark.read.parquet(f"{out}/model/weights").count() and spark.read.parquet(f"{out}/history").count()
     assert {r["head"] for r in spark.read.parquet(f"{out}/metrics").collect()} == {"regged", "ordered", "paid", "all"}
+
+
+def test_saved_network_scores_alike(spark):
+    out = work_path(spark, "saved-network")
+    tested = {r.uid: tuple(r)[1:] for r in P.train_network(spark, data_dir("odd"), N.Design(factors=3, tower=(8,), wide=True), "small", out, epochs=2).collect()}
+    found = {r.uid: tuple(r)[1:] for r in P.score_with_network(spark, data_dir("odd"), out).collect()}
+    users = spark.read.parquet(f"{data_dir('odd')}/encoded_users.parquet")
+    assert found.keys() == {r.uid for r in users.select("uid").collect()}
+    assert all(found[u] == pytest.approx(p, abs=1e-6) for u, p in tested.items())
+    changed = work_path(spark, "changed")  # made up: one user with unseen codes and tokens, and another label
+    users.limit(1).withColumns({"sex": F.lit(900), "label": F.lit("[1 1 1]"), "keypress_30": F.lit("never-seen")}).write.parquet(f"{changed}/encoded_users.parquet")
+    assert all(0 <= p <= 1 for p in tuple(P.score_with_network(spark, changed, out).first())[1:])
+    with pytest.raises(AnalysisException):
+        P.score_with_network(spark, data_dir("odd"), work_path(spark, "absent"))
