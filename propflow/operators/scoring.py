@@ -122,6 +122,13 @@ def pad_to(vec: Column, width) -> Column:
     return F.slice(F.concat(F.coalesce(vec, F.array().cast("array<double>")), F.array_repeat(F.lit(0.0), w)), 1, w)
 
 
+def mean_vectors(rows: DataFrame, keys, vec: str, dim: int, length: str) -> DataFrame:
+    """Per key, the sum of its vectors of ``dim`` numbers over ``length``; each number is a running sum, no vector is collected."""
+    summed = rows.groupBy(*keys, length).agg(*[F.sum(F.coalesce(F.get(vec, F.lit(d)), F.lit(0.0))).alias(f"_s{d}") for d in range(dim)])
+    mean = F.array(*[F.col(f"_s{d}") / F.col(length) for d in range(dim)]).cast("array<double>")
+    return summed.select(*keys, mean.alias("_mean"))
+
+
 def pool_embeddings(ids: DataFrame, embeddings: DataFrame, keys=("uid", "col_name"), ids_col: str = "ids") -> DataFrame:
     """Mean of the looked-up vectors over every position of each id array, padding included.
 
@@ -132,11 +139,33 @@ def pool_embeddings(ids: DataFrame, embeddings: DataFrame, keys=("uid", "col_nam
     keys = list(keys)
     pos = ids.select(*keys, F.size(ids_col).alias("_L"), F.posexplode(ids_col).alias("_p", "_id"))
     joined = pos.join(checked_broadcast(lookup), "_id", "left")
-    vec = pad_to(F.col("_vec"), dim)
-    summed = joined.groupBy(*keys, "_L").agg(
-        F.aggregate(F.collect_list(vec), F.array_repeat(F.lit(0.0), F.lit(dim)),
-                    lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("_s"))
-    return summed.select(*keys, F.transform("_s", lambda s: s / F.col("_L")).alias("pooled"))
+    return mean_vectors(joined, keys, "_vec", dim, "_L").withColumnRenamed("_mean", "pooled")
+
+
+def sequence_interactions(ids: DataFrame, embeddings: DataFrame, groups) -> DataFrame:
+    """``(uid, item_col, interaction)``: the mean over all positions of the products of aligned columns' vectors.
+
+    ``ids`` has the padded ``ids`` of each ``(uid, col_name)``.  ``groups`` names the columns whose positions belong together;
+    the first one names the group, and all have one length.  Ids without a vector count as zero vectors.
+    """
+    lookup = embedding_lookup(embeddings)
+    dim = lookup.agg(F.max(F.size("_vec"))).first()[0] or 0
+    lookup, places = checked_broadcast(lookup), {c: (g[0], k) for g in groups for k, c in enumerate(g)}
+    group = F.create_map(*[F.lit(x) for c, (item, _) in places.items() for x in (c, item)])
+    place = F.create_map(*[F.lit(x) for c, (_, k) in places.items() for x in (c, k)])
+    named = ids.filter(F.col("col_name").isin(*places)).select("uid", group[F.col("col_name")].alias("item_col"), place[F.col("col_name")].alias("_k"), "ids")
+    most = max(map(len, groups))
+    aligned = named.groupBy("uid", "item_col").agg(*[F.max(F.when(F.col("_k") == k, F.col("ids"))).alias(f"_ids{k}") for k in range(most)])
+    rows = aligned.select("uid", "item_col", *[f"_ids{k}" for k in range(most)], F.size("_ids0").alias("_L"), F.explode(F.sequence(F.lit(0), F.size("_ids0") - 1)).alias("_p"))
+    product = None
+    for k in range(most):
+        rows = rows.withColumn("_id", F.get(f"_ids{k}", F.col("_p"))).join(lookup.withColumnRenamed("_vec", f"_vec{k}"), "_id", "left").drop("_id")
+        # A group without a column at this place has no ids there, so its product stays as it is.
+        vec = F.coalesce(F.col(f"_vec{k}"), F.array().cast("array<double>"))
+        times = lambda a, b: F.coalesce(a * b, F.lit(0.0))
+        product = vec if product is None else F.when(F.col(f"_ids{k}").isNull(), product).otherwise(F.zip_with(product, vec, times))
+    means = mean_vectors(rows.withColumn("_product", product), ["uid", "item_col"], "_product", dim, "_L")
+    return means.withColumnRenamed("_mean", "interaction")
 
 
 def embed_codes(df: DataFrame, embeddings: DataFrame, cols, widths, numbers: str, key: str = "uid") -> DataFrame:
@@ -147,8 +176,9 @@ def embed_codes(df: DataFrame, embeddings: DataFrame, cols, widths, numbers: str
     width_of = F.element_at(F.array(*[F.lit(w) for w in widths]), F.col("_j") + 1)
     sliced = (codes.join(checked_broadcast(lookup), "_id", "left")
               .select(key, "_j", pad_to(F.col("_vec"), width_of).alias("_s")))
-    grouped = sliced.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_j", "_s"))).alias("_e"))
-    vec = F.concat(F.flatten(F.transform("_e", lambda e: e["_s"])), F.col(numbers))
+    own = [F.max(F.when(F.col("_j") == j, F.col("_s"))) for j in range(len(cols))]  # one vector a column
+    grouped = sliced.groupBy(key).agg(F.concat(*own).alias("_e"))
+    vec = F.concat(F.col("_e"), F.col(numbers))
     return grouped.join(df.select(key, numbers), key).select(key, vec.alias("vec"), F.size(vec).alias("width"))
 
 

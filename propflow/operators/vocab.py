@@ -16,11 +16,15 @@ from ..spec import DEFAULT_SEQUENCE_LENGTH, ENCODED_FAMILIES, ENCODED_TOKEN_COLU
 from .prep import family_expr, long_tokens
 
 
-def raw_token_counts(df: DataFrame, cols=ENCODED_TOKEN_COLUMNS, key: str = "uid") -> DataFrame:
-    """Case-kept token counts per family; null values skipped, empty tokens kept."""
+def raw_token_counts(df: DataFrame, cols=ENCODED_TOKEN_COLUMNS, key: str = "uid", fold_case: bool = False) -> DataFrame:
+    """Case-kept token counts per family; null values skipped, empty tokens kept.
+
+    With ``fold_case`` tokens are lower-cased and empty ones dropped, as in a token index.
+    """
     long = long_tokens(df, key, cols, null_as=None).filter(F.col("text").isNotNull())
+    tokens = lower_tokens if fold_case else split_single_space
     return (long.select(family_expr(F.col("col_name"), cols).alias("family"),
-                        F.explode(split_single_space(F.col("text"))).alias("token"))
+                        F.explode(tokens(F.col("text"))).alias("token"))
             .groupBy("family", "token").agg(F.count(F.lit(1)).alias("freq")))
 
 
@@ -42,9 +46,9 @@ def rank_tokens(counts: DataFrame, out: str) -> DataFrame:
     return ranked.withColumn(out, (F.col("_before") + F.col("_place")).cast("int")).select(*counts.columns, out)
 
 
-def repeated_tokens(df: DataFrame, cols=ENCODED_TOKEN_COLUMNS, above: int = 5, key: str = "uid") -> DataFrame:
+def repeated_tokens(df: DataFrame, cols=ENCODED_TOKEN_COLUMNS, above: int = 5, key: str = "uid", fold_case: bool = False) -> DataFrame:
     """Tokens counted more than ``above`` times per family."""
-    return raw_token_counts(df, cols, key).filter(F.col("freq") > above)
+    return raw_token_counts(df, cols, key, fold_case).filter(F.col("freq") > above)
 
 
 def frequent_tokens(df: DataFrame, cols=ENCODED_TOKEN_COLUMNS, above: int = 5, key: str = "uid") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import features as FE
 from ..operators import prep, scoring, vocab
 from ..sources.tables import Tables
-from ..spec import CATEGORICAL_COLUMNS, SEQUENCE_COLUMNS
+from ..spec import CATEGORICAL_COLUMNS, HISTORY_GROUPS, HISTORY_LENGTHS, SEQUENCE_COLUMNS, family_of
 
 
 def _embedding_rows(emb: DataFrame) -> DataFrame:
@@ -85,6 +85,16 @@ def pool_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.pool_embeddings(ids, t.embeddings)
 
 
+def sequence_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user and history (hosts, products), how items, dates and visits at the same positions interact."""
+    t = Tables(spark, folder)
+    columns = tuple(HISTORY_LENGTHS)
+    sizes = vocab.vocabulary_sizes(vocab.repeated_tokens(t.user_snapshot, columns, fold_case=True), sorted({family_of(c) for c in columns}))
+    index = vocab.fit_token_index(t.user_snapshot, sizes, columns)
+    ids = vocab.encode_sequences(t.user_snapshot, index, columns, lengths=HISTORY_LENGTHS)
+    return scoring.sequence_interactions(ids, t.embeddings, HISTORY_GROUPS)
+
+
 def embed_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: category-code embedding slices followed by the 32 parsed numbers."""
     t = Tables(spark, folder)

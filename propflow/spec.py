@@ -88,6 +88,10 @@ ENCODED_LENGTHS = {c: SEQUENCE_LENGTHS.get(c, DEFAULT_SEQUENCE_LENGTH) for c in
 DATED_PRODUCTS = {f"{a}_products_0009": f"{a}_products_date_0009" for a in ("clicked", "sms_sent", "called")}
 DATED_LENGTH = 10
 
+# Snapshot columns whose tokens belong together position by position: items, their dates and, for hosts, visits.
+HISTORY_GROUPS = (*((f"host_{b}", f"host_date_{b}", f"host_fre_{b}") for b in ("0009", "1019")), *DATED_PRODUCTS.items())
+HISTORY_LENGTHS = {c: 3 if c.startswith("clicked") else 10 for group in HISTORY_GROUPS for c in group}
+
 # Marketing touch vocabularies.
 TOUCH_ACTIONS = ("send", "click", "call", "pick", "call_send", "call_click")
 PRODUCT_LINES = ("insure", "loan")

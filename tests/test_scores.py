@@ -87,3 +87,34 @@ def test_pool_and_embed_brute_force(spark):
     for r in rows[:10]:
         want = np.concatenate([vec(by_uid[r.uid][c])[:w] for c, w in zip(CATEGORICAL_COLUMNS, ws)])
         assert np.allclose(r.vec[:len(want)], want, atol=1e-6)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sequence_interactions_brute_force(spark, folder):
+    from collections import Counter
+
+    from propflow.spec import HISTORY_GROUPS, HISTORY_LENGTHS, family_of
+
+    path = data_dir(folder)
+    users = spark.read.parquet(f"{path}/user_snapshot.parquet").collect()
+    vectors = {r.vec_id: [float(e or 0) for e in r.embedding] for r in spark.read.parquet(f"{path}/embeddings.parquet").collect() if r.embedding is not None}
+    dim = max(map(len, vectors.values()))
+    lower = {f: Counter() for f in ("hosts", "products")}
+    for r in users:
+        for c in HISTORY_LENGTHS:
+            lower[family_of(c)].update(filter(None, (r[c] or "").lower().split(" ")))
+    index = {}
+    for f, counts in lower.items():
+        size = sum(n > 5 for n in counts.values()) + 100
+        index[f] = {t: i for i, (t, _) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0].encode())), 2) if i < size}
+
+    def embedded(r, c):
+        tokens = [t for t in (r[c] or "").lower().split(" ") if t][: HISTORY_LENGTHS[c]]
+        ids = [index[family_of(c)].get(t, 1) for t in tokens] + [0] * (HISTORY_LENGTHS[c] - len(tokens))
+        return np.array([(vectors.get(i, []) + [0.0] * dim)[:dim] for i in ids])
+
+    got = {(r.uid, r.item_col): r.interaction for r in P.sequence_interactions(spark, path).collect()}
+    assert got.keys() == {(r.uid, g[0]) for r in users for g in HISTORY_GROUPS}
+    for r in users:
+        for g in HISTORY_GROUPS:
+            assert np.allclose(got[r.uid, g[0]], np.prod([embedded(r, c) for c in g], axis=0).mean(0), atol=1e-9)

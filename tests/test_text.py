@@ -37,20 +37,22 @@ def test_seq2seq_examples(spark):
         assert r.dec_in_ids[0] not in (0, 1)
 
 
-@pytest.mark.parametrize("slice_words", [1_000_000, 7])
-def test_segmentation_takes_the_longest_word(spark, slice_words):
-    from propflow.operators.pairs import lexicon, segment_texts
+@pytest.mark.parametrize("most_bits", [1 << 30, 1 << 7, 1])  # the small filters let most wrong words pass at first
+def test_segmentation_takes_the_longest_word(spark, most_bits):
+    from propflow.operators.pairs import lexicon
+    from propflow.operators.segmentation import segment_texts
 
-    texts = ["The cat sat on the cats mat", "at satin the matinee", "x", "", None, "th eca ts"]
-    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    texts = ["The cat sat on the cats mat", "at satin the matinee", "x", "", None, "th eca ts", "Été 東京都 東京 😀😀 a😀", "the the the the", "z" * 300]
+    df = spark.createDataFrame([*enumerate(texts), (None, "cats at"), (0, "matinee")], "doc_id long, text string").repartition(3)
     words = {w for t in texts if t for w in t.lower().split() if len(w) > 1}
-    want = {}
-    for i, t in enumerate(texts):
+    want = []
+    for i, t in [*enumerate(texts), (None, "cats at"), (0, "matinee")]:
         rest, out = None if t is None else "".join(t.lower().split()), []
         while rest:
             piece = max((w for w in words if rest.startswith(w)), key=len, default=rest[0])
             out.append(piece)
             rest = rest[len(piece):]
-        want[i] = None if t is None else " ".join(out)
-    got = segment_texts(df, "doc_id", "text", lexicon(df, "text"), slice_words).collect()
-    assert {r.doc_id: r.segmented for r in got} == want
+        want.append((i, None if t is None else " ".join(out)))
+    got = segment_texts(spark, df, "doc_id", "text", lexicon(df, "text"), most_bits).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    assert segment_texts(spark, df.limit(0), "doc_id", "text", lexicon(df.limit(0), "text"), most_bits).count() == 0
