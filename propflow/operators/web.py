@@ -137,3 +137,20 @@ def skipped_cards(cards: DataFrame) -> DataFrame:
     """Per page, the number of cards skipped for a missing field."""
     missing = F.col("account_name").isNull() | F.col("href").isNull() | F.col("viewers").isNull()
     return cards.groupBy("page_id").agg(F.count_if(missing).alias("skipped"), F.count(F.lit(1)).alias("cards"))
+
+
+def viewer_count(text) -> F.Column:
+    """``1234`` and ``1.2万`` (times 10,000) as whole numbers, rounded half up; null for other text."""
+    number = F.regexp_extract(text, r"^([0-9]+(?:\.[0-9]+)?)万$", 1)
+    plain = F.when(text.rlike(r"^[0-9]+$"), text)
+    return F.coalesce(plain.try_cast("bigint"), F.round(F.when(number != "", number).try_cast("decimal(30,12)") * 10_000, 0).try_cast("bigint"))
+
+
+def account_audience(cards: DataFrame, pages: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
+    """One row per account on complete cards: latest name and link, most viewers, pages and times seen."""
+    live = live_cards(cards.filter("complete"), base).filter(F.col("account_id").isNotNull())
+    seen = live.join(pages.select("page_id", "fetched_at"), "page_id")
+    latest = F.max_by(F.struct("account_name", "profile_url"), F.struct("fetched_at", "page_id", "card_no"))
+    found = seen.groupBy("account_id").agg(latest.alias("latest"), F.max(viewer_count(F.col("viewers"))).alias("peak_viewers"), F.count_distinct("page_id").alias("pages"),
+                                           F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+    return found.select("account_id", "latest.account_name", "latest.profile_url", "peak_viewers", "pages", "first_seen", "last_seen")

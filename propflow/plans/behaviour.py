@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from ..functions.text import norm_label
 from ..operators import behaviour as B
+from ..operators import campaigns
+from ..operators import histories as H
+from ..operators import labelling as L
 from ..sources.tables import Tables
 
 
@@ -72,6 +75,28 @@ def attach_outputs_by_key(spark: SparkSession, folder: str) -> DataFrame:
     return t.user_snapshot.select("uid", "ordered").join(counts, "uid", "left")
 
 
+def product_history_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Product and date token strings per user and kind of touch for days 0-9 and 10-19."""
+    return H.product_history_sequences(Tables(spark, folder).touch_log)
+
+
+def host_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Category terms of every labelled host."""
+    t = Tables(spark, folder)
+    return L.host_terms(L.label_domains(t.site_domains, t.taxonomy_terms, t.model_answers), t.site_domains)
+
+
+def label_history_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Category and date token strings of each user's visits for days 0-9 and 10-19."""
+    return H.label_history_sequences(host_terms(spark, folder), Tables(spark, folder).host_visits)
+
+
+def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Touches, reach and credited conversions per channel and product."""
+    t = Tables(spark, folder)
+    return campaigns.campaign_performance(t.touch_log, t.conversions)
+
+
 _AS_OF = "TIMESTAMPTZ '2025-07-01 00:00:00+00'"
 
 
@@ -263,3 +288,29 @@ f AS (SELECT *, min(p_date) OVER (PARTITION BY uid) AS first FROM d)
 SELECT p_date, count(*) FILTER (WHERE p_date = first) AS new_users, count(*) FILTER (WHERE p_date > first) AS old_users
 FROM f GROUP BY p_date
 """
+
+PRODUCT_HISTORY_SEQUENCES_SQL = r"""
+WITH t AS (SELECT DISTINCT uid, lower(trim(action, E' \t\n\r')) AS a, lower(trim(channel, E' \t\n\r')) AS c,
+    date_diff('day', CAST(ts AT TIME ZONE 'UTC' AS DATE), DATE '2025-07-01') - 1 AS k, strftime(ts AT TIME ZONE 'UTC', '%Y%m%d') AS d,
+    regexp_replace(product_code, '\s', '_', 'g') AS p
+  FROM touch_log WHERE uid IS NOT NULL AND product_code <> ''),
+e AS (SELECT DISTINCT uid, CASE WHEN a = 'click' THEN 'clicked' WHEN a = 'call' THEN 'called' WHEN a = 'pick' THEN 'picked'
+    WHEN a = 'send' AND c = 'sms' THEN 'sms_sent' WHEN a = 'send' AND c = 'outbound' THEN 'outbound_sent' END AS kind,
+    CASE WHEN k < 10 THEN '0009' ELSE '1019' END AS bucket, d, p FROM t WHERE k BETWEEN 0 AND 19)
+SELECT uid, kind, bucket, string_agg(p, ' ' ORDER BY d, p) AS products, string_agg(d, ' ' ORDER BY d, p) AS dates
+FROM e WHERE kind IS NOT NULL GROUP BY uid, kind, bucket
+"""
+
+CAMPAIGN_PERFORMANCE_SQL = f"""
+WITH t AS (SELECT DISTINCT ON (touch_id) *, lower(trim(action, E' \\t\\n\\r')) AS a FROM touch_log),
+g AS (SELECT channel, product_code, count(*) AS touches, count(DISTINCT uid) AS users,
+    count(*) FILTER (WHERE a = 'send') AS sends, count(*) FILTER (WHERE a = 'click') AS clicks FROM t GROUP BY ALL),
+c AS ({ATTRIBUTE_CONVERSIONS_SQL}),
+m AS (SELECT uid, lower(trim(stage)) AS stage, event_ts, max(CASE WHEN amount IS NULL OR isnan(amount) THEN 0 ELSE amount END) AS amount
+  FROM conversions GROUP BY ALL),
+e AS (SELECT c.channel, c.product_code, count(*) FILTER (WHERE stage = 'regged') AS regged, count(*) FILTER (WHERE stage = 'ordered') AS ordered,
+    count(*) FILTER (WHERE stage = 'paid') AS paid, coalesce(sum(amount) FILTER (WHERE stage = 'paid'), 0) AS paid_amount
+  FROM c JOIN m USING (uid, stage, event_ts) WHERE touch_id IS NOT NULL GROUP BY ALL)
+SELECT g.*, coalesce(regged, 0) AS regged, coalesce(ordered, 0) AS ordered, coalesce(paid, 0) AS paid, coalesce(paid_amount, 0) AS paid_amount
+FROM g LEFT JOIN e ON g.channel = e.channel AND g.product_code IS NOT DISTINCT FROM e.product_code
+"""

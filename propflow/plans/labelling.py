@@ -70,6 +70,20 @@ def category_host_visits(spark: SparkSession, folder: str) -> DataFrame:
     return L.category_host_visits(labels, t.site_domains, t.host_visits)
 
 
+def hosts_to_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Visited hosts that still lack a category, with their traffic: what to label next."""
+    t = Tables(spark, folder)
+    return L.hosts_to_label(L.label_domains(t.site_domains, t.taxonomy_terms, t.model_answers), t.site_domains, t.host_visits)
+
+
+def live_account_audience(spark: SparkSession, folder: str) -> DataFrame:
+    """Directory of the accounts on all stored live pages; also written as CSV."""
+    found = W.account_audience(_stored_cards(spark, folder), Tables(spark, folder).live_pages)
+    found = cut_lineage(spark, found, "account-audience")
+    write_csv(found, work_path(spark, "account-audience-export"))
+    return found
+
+
 def sample_answers(spark: SparkSession, folder: str, n: int = 10, seed: int = 42) -> DataFrame:
     """Exactly ``n`` labelled domains picked by a seeded hash order, for a spot check."""
     return splits.sample_rows(label_site_domains(spark, folder), "content", n, seed)
@@ -175,6 +189,28 @@ SELECT ht.category, count(*) AS visits, count(DISTINCT uid) AS users
 FROM v JOIN ht USING (host) WHERE ht.category <> '' GROUP BY ht.category
 """
 
+HOSTS_TO_LABEL_SQL = f"""
+WITH {_LABELS},
+k AS (SELECT DISTINCT {_HOST.format(c='domain')} AS host, domain || '|' || site_name AS content FROM site_domains),
+s AS (SELECT host, bool_or(coalesce(category, '') <> '') AS labelled, bool_or(result IS NOT NULL) AS answered
+      FROM k LEFT JOIN labels USING (content) GROUP BY host),
+v AS (SELECT DISTINCT visit_id, uid, {_HOST.format(c='host')} AS host FROM host_visits)
+SELECT v.host, count(*) AS visits, count(DISTINCT uid) AS users,
+  CASE WHEN answered IS NULL THEN 'unlisted' WHEN answered THEN 'uncategorised' ELSE 'unanswered' END AS status
+FROM v LEFT JOIN s ON s.host = v.host WHERE v.host <> '' AND NOT coalesce(labelled, false) GROUP BY v.host, answered
+"""
+
+LABEL_HISTORY_SEQUENCES_SQL = f"""
+WITH {_LABELS},
+k AS (SELECT DISTINCT {_HOST.format(c='domain')} AS host, domain || '|' || site_name AS content FROM site_domains),
+ht AS (SELECT DISTINCT host, unnest(string_split(category, '|')) AS category FROM k JOIN labels USING (content)),
+v AS (SELECT uid, {_HOST.format(c='host')} AS host, strftime(ts AT TIME ZONE 'UTC', '%Y%m%d') AS d,
+        date_diff('day', CAST(ts AT TIME ZONE 'UTC' AS DATE), DATE '2025-07-01') - 1 AS k FROM host_visits WHERE uid IS NOT NULL),
+e AS (SELECT DISTINCT uid, CASE WHEN k < 10 THEN '0009' ELSE '1019' END AS bucket, d, regexp_replace(category, '\\s', '_', 'g') AS t
+      FROM v JOIN ht USING (host) WHERE k BETWEEN 0 AND 19 AND category <> '')
+SELECT uid, bucket, string_agg(t, ' ' ORDER BY d, t) AS labels, string_agg(d, ' ' ORDER BY d, t) AS dates FROM e GROUP BY uid, bucket
+"""
+
 SAMPLE_ANSWERS_SQL = f"""
 WITH {_LABELS}
 SELECT content, result, error, category FROM labels

@@ -116,7 +116,7 @@ def sequence_length(column: str) -> int:
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """Roles of the wide-table columns used by the tree feature transform."""
+    """Roles of the wide-table columns used by the tree feature transform; ``missing_number`` counts as missing, like null."""
 
     key: str = "uid"
     numeric: tuple[str, ...] = NUMERIC_COLUMNS
@@ -124,6 +124,7 @@ class FeatureSpec:
     text: tuple[str, ...] = SNAPSHOT_TOKEN_COLUMNS
     targets: tuple[str, ...] = TARGET_COLUMNS
     hash_buckets: int = 10_000
+    missing_number: float = 0.0
     extra: dict = field(default_factory=dict)
 
     def validate(self, df: DataFrame) -> None:
