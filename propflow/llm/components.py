@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propflow.llm.skew import join_groups
 from propflow.session import cut_lineage
 
 
 def _towards_smallest(links: DataFrame) -> DataFrame:
     """Links ``(node, other)`` with the smallest of ``node`` and all its others as ``least``."""
-    least = links.groupBy("node").agg(F.min("other").alias("least"))
-    return links.join(least.withColumn("least", F.least("node", "least")), "node")
+    least = links.groupBy("node").agg(F.least("node", F.min("other")).alias("least"), F.count("*").alias("n"))
+    return join_groups(links, least, ["node"], "n", "other")
 
 
 def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propflow.llm.skew import join_groups
 from propflow.session import cut_lineage
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -31,9 +32,9 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, row: str | None = Non
     columns, closed, width = ["group", "row", "doc_id", "chars", "sha"], [], FIRST_DIGITS
     while True:
         digits = rows.withColumn("digit", F.substring("rest", 1, width))
-        groups = digits.groupBy("group", "digit").agg(F.min("row").alias("next"), F.count("*").alias("n"))
+        groups = cut_lineage(spark, digits.groupBy("group", "digit").agg(F.min("row").alias("next"), F.count("*").alias("n")), "groups")
         rest = F.when((F.col("n") > 1) & (F.length("digit") == width), F.expr(f"substring(rest, {width + 1})"))
-        split = digits.join(groups, ["group", "digit"]).select(F.col("next").alias("group"), *columns[1:], rest.alias("rest"))
+        split = join_groups(digits, groups, ["group", "digit"], "n", "row").select(F.col("next").alias("group"), *columns[1:], rest.alias("rest"))
         split = cut_lineage(spark, split, "digits")
         closed.append(split.filter("rest is null").select(columns))
         rows = split.filter("rest is not null")
@@ -43,5 +44,5 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, row: str | None = Non
     rows = reduce(DataFrame.union, closed)
     best = F.struct(F.col("chars"), F.coalesce(-F.col("doc_id"), F.lit(-(2**63))), -F.col("row"))
     groups = rows.groupBy("group").agg(F.count("*").alias("group_size"), F.max_by(F.struct("doc_id", "row"), best).alias("keep"))
-    return rows.join(groups, "group").select(
+    return join_groups(rows, cut_lineage(spark, groups, "groups"), ["group"], "group_size", "row").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), F.col("sha").alias("text_sha256"), *([F.col("row").alias(row)] if row else []))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from propflow.llm.arrays import mix, shingles, slabs
 from propflow.llm.components import connected_components
+from propflow.llm.skew import join_groups
 from propflow.session import cut_lineage
 
 WORDS = 5
@@ -126,7 +127,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80) ->
     docs = docs.select("doc_id", "text")
     sketches = cut_lineage(spark, docs.mapInArrow(_sketches, "doc_id long, n_shingles long, set_id binary, bands array<long>"), "sketches")
     filled = sketches.filter("n_shingles > 0 and doc_id is not null")
-    nodes = filled.groupBy("set_id").agg(F.min("doc_id").alias("node"))
+    nodes = cut_lineage(spark, filled.groupBy("set_id").agg(F.min("doc_id").alias("node"), F.count("*").alias("n")), "sets")
     buckets = filled.join(nodes, (filled.set_id == nodes.set_id) & (filled.doc_id == nodes.node)).select("node", F.explode("bands").alias("band"))
     centres = buckets.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last")).filter("centre < last")
     families = connected_components(spark, buckets.join(centres, "band").select("node", "centre"))
@@ -141,7 +142,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80) ->
     dealt = dealt.select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "text")
     links = dealt.groupBy("component", "i", "j").applyInArrow(_confirm(percent), "a long, b long")
 
-    same_set = filled.join(nodes, "set_id").select("doc_id", "node")
+    same_set = join_groups(filled, nodes, ["set_id"], "n", "doc_id").select("doc_id", "node")
     components = connected_components(spark, links.union(same_set))
     found = F.coalesce("component", "doc_id")
     return sketches.join(components, sketches.doc_id == components.node, "left").select(

@@ -1,0 +1,24 @@
+"""Joins of rows with values of their groups, where a few groups may hold most of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The largest groups, whose values go to every task.
+COMMON = 1_000
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, spread: str) -> DataFrame:
+    """Inner join of ``rows`` with the one row that ``groups`` has for each value of ``keys``.
+
+    The 1,000 groups of largest ``size`` are broadcast, and their rows are dealt by the column ``spread``; so no task
+    gets a whole large group, and all other rows are joined by a shuffle.
+    """
+    values = F.struct(*[c for c in groups.columns if c not in keys])
+    common = groups.orderBy(F.desc(size), *keys).limit(COMMON).select(*keys, values.alias("_common"))
+    found = rows.join(F.broadcast(common), keys, "left")
+    salt = F.when(F.col("_common").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(spread), F.lit(1 << 20)) + 1)
+    others = groups.select(*keys, F.lit(0).cast("long").alias("_salt"), values.alias("_other"))
+    joined = found.withColumn("_salt", salt).join(others, [*keys, "_salt"], "left").withColumn("_values", F.coalesce("_common", "_other"))
+    return joined.filter(F.col("_values").isNotNull()).select(*rows.columns, "_values.*")
