@@ -20,6 +20,9 @@ def test_reloaded_transform_gives_same_vectors(spark, folder):
     assert all(r.same for r in rows)
     assert len({r.n_slots for r in rows}) == 1
     assert all(0 <= r.n_active <= r.n_slots for r in rows)
+    # the vectors are compared where they are made: none is sent to another task or the driver
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
 
 
 def test_sparse_triples_rebuild_vectors(spark):
