@@ -1,20 +1,18 @@
 """Daily touch counts maintained from the touch log read as a stream.
 
-The stream de-duplicates by ``touch_id`` and keeps a running count per (uid, action,
+Each micro-batch drops the touches whose ``touch_id`` came before and counts the rest per (uid, action,
 product_line, day):
 
 * de-duplication has no time bound: a copy is dropped however late it arrives, and no row is
   dropped for being late (the log holds rows with unset clocks at 1970, so an event-time
-  watermark would discard valid rows).  The seen ids live in the streaming state store; the
-  RocksDB provider keeps that state on local disk with changelog checkpoints in the shared
-  folder, so it may grow past executor memory;
-* counts are a streaming aggregate in update mode; each micro-batch writes its updated rows to
-  ``<out>/updates/batch=<id>`` with overwrite, so a retried batch replaces its own output and
-  never double-counts;
-* progress (source offsets and state) is saved under ``<out>/checkpoint``; a restart from it
-  neither loses nor re-counts rows.
-
-The final table takes, per key, the count written by the latest batch that updated it.
+  watermark would discard valid rows).  The ids are a table that each batch joins and adds to, so they
+  take no memory and are read in bulk instead of one by one;
+* a batch writes its ids to ``<out>/ids/batch=<id>`` and its counts to ``<out>/updates/batch=<id>`` with
+  overwrite, and joins only the ids of earlier batches.  So a retried batch replaces its own output and never
+  double-counts;
+* progress is saved under ``<out>/checkpoint``; a restart from it neither loses nor re-counts rows.
+
+The final table adds up each key's counts of all batches.
 """
 
 from __future__ import annotations
@@ -25,43 +23,43 @@ from pyspark.sql import functions as F
 from ..functions.dates import utc_date
 from ..operators.behaviour import clean_touches
 from ..session import work_path
-from .files import parquet_stream
+from .files import BATCH_BYTES, parquet_stream
 
 KEYS = ["uid", "action", "product_line", "day"]
-_STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def daily_touch_stream(stream: DataFrame) -> DataFrame:
-    """Streaming plan: clean, drop repeated ``touch_id``s, count per user, action, product line and UTC day."""
-    touches = clean_touches(stream).dropDuplicates(["touch_id"])
-    return touches.groupBy("uid", "action", "product_line", utc_date(F.col("ts")).alias("day")).agg(
-        F.count("*").alias("touches"))
+def new_touches(batch: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Valid touches with their UTC day, one per ``touch_id``, without those whose id is in ``seen``."""
+    touches = clean_touches(batch).dropDuplicates(["touch_id"]).select("touch_id", "uid", "action", "product_line", utc_date(F.col("ts")).alias("day"))
+    if seen is None:
+        return touches
+    seen = seen.select(F.col("touch_id").alias("seen_id"))
+    return touches.join(seen, F.col("touch_id").eqNullSafe(F.col("seen_id")), "left_anti")
 
 
-def run_daily_touch_counts(spark: SparkSession, source: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def run_daily_touch_counts(spark: SparkSession, source: str, out: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream every file now present under ``source`` into ``out``, then return the final counts.
 
     Calling it again with the same ``out`` resumes from the saved progress and reads only new files.
     """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_PROVIDER)
-    stream = parquet_stream(spark, source, files_per_batch)
-    updates = f"{out}/updates"
+    ids, updates = f"{out}/ids", f"{out}/updates"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
+        session = batch.sparkSession
+        seen = session.read.parquet(ids).filter(F.col("batch") < batch_id) if batch_id else None
+        new_touches(batch, seen).write.mode("overwrite").parquet(f"{ids}/batch={batch_id}")
+        counts = session.read.parquet(f"{ids}/batch={batch_id}").groupBy(*KEYS).agg(F.count("*").alias("touches"))
+        counts.write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
 
-    query = (daily_touch_stream(stream).writeStream.outputMode("update")
-             .option("checkpointLocation", f"{out}/checkpoint")
+    query = (parquet_stream(spark, source, batch_bytes).writeStream.option("checkpointLocation", f"{out}/checkpoint")
              .foreachBatch(write_batch).trigger(availableNow=True).start())
     query.awaitTermination()
-    return latest_counts(spark, updates)
+    return total_counts(spark, updates)
 
 
-def latest_counts(spark: SparkSession, updates: str) -> DataFrame:
-    """Per key, the count from the latest micro-batch that changed it."""
-    rows = spark.read.parquet(updates)
-    return rows.groupBy(*KEYS).agg(F.max_by("touches", "batch").alias("touches"))
+def total_counts(spark: SparkSession, updates: str) -> DataFrame:
+    """Per key, the sum of the counts of all micro-batches."""
+    return spark.read.parquet(updates).groupBy(*KEYS).agg(F.sum("touches").alias("touches"))
 
 
 def stream_touch_daily_counts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

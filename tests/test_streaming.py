@@ -37,7 +37,7 @@ def test_copies_across_batches_count_once(spark, tmp_path):
     df.filter("touch_id IN (1, 3)").coalesce(1).write.mode("append").parquet(src)
     out = work_path(spark, "touch-stream-copies")
     got = {(r.uid, r.action, r.product_line, str(r.day)): r.touches
-           for r in S.run_daily_touch_counts(spark, src, out).collect()}
+           for r in S.run_daily_touch_counts(spark, src, out, batch_bytes=1).collect()}
     assert got == {("u1", "send", "insure", "2025-06-01"): 2, ("u2", "click", "loan", "1970-01-01"): 1}
 
 
@@ -65,3 +65,12 @@ def test_label_stream_keeps_latest_across_batches(spark, tmp_path):
     assert got == {"a|A": ("sports news", "sports"), "b|B": ("finance sports", "finance|sports")}
     again = {r.content: (r.result, r.category) for r in LS.run_label_stream(spark, src, ["sports", "finance"], out).collect()}
     assert again == got
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    # made-up touches in six files: a batch for each file would repeat the fixed work of a batch six times
+    src, out = str(tmp_path / "many"), work_path(spark, "touch-stream-many")
+    rows = spark.range(60).selectExpr("id % 50 AS touch_id", "'u1' AS uid", "timestamp'2025-06-01 10:00:00' AS ts", "'send' AS action", "'loan' AS product_line")
+    rows.repartition(6).write.parquet(src)
+    assert [r.touches for r in S.run_daily_touch_counts(spark, src, out).collect()] == [50]
+    assert {r.batch for r in spark.read.parquet(f"{out}/updates").collect()} == {0}
