@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators.labelling import category_matches, normalize_categories, taxonomy_terms
 from ..session import work_path
 from ..sources.tables import read_table
-from .files import parquet_stream
+from .files import BATCH_BYTES, parquet_stream
 
 
 def best_answer_stream(answers: DataFrame) -> DataFrame:
@@ -30,9 +30,9 @@ def best_answer_stream(answers: DataFrame) -> DataFrame:
 
 
 def run_label_stream(spark: SparkSession, answers_source: str, terms: list[str], out: str,
-                     files_per_batch: int = 1) -> DataFrame:
+                     batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream every answer file now under ``answers_source`` into ``out``; return the label table."""
-    stream = parquet_stream(spark, answers_source, files_per_batch)
+    stream = parquet_stream(spark, answers_source, batch_bytes)
     labels = f"{out}/labels"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

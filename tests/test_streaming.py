@@ -61,9 +61,9 @@ def test_label_stream_keeps_latest_across_batches(spark, tmp_path):
         df = spark.createDataFrame(rows, schema).withColumn("answered_at", F.to_timestamp("answered_at"))
         df.coalesce(1).write.mode(mode).parquet(src)
     out = work_path(spark, "label-stream-order")
-    got = {r.content: (r.result, r.category) for r in LS.run_label_stream(spark, src, ["sports", "finance"], out).collect()}
+    got = {r.content: (r.result, r.category) for r in LS.run_label_stream(spark, src, ["sports", "finance"], out, batch_bytes=1).collect()}
     assert got == {"a|A": ("sports news", "sports"), "b|B": ("finance sports", "finance|sports")}
-    again = {r.content: (r.result, r.category) for r in LS.run_label_stream(spark, src, ["sports", "finance"], out).collect()}
+    again = {r.content: (r.result, r.category) for r in LS.run_label_stream(spark, src, ["sports", "finance"], out, batch_bytes=1).collect()}
     assert again == got
 
 
