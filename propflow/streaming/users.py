@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import trees
 from ..plans.models import train_propensity_trees
 from ..session import work_path
-from .files import parquet_stream
+from .files import BATCH_BYTES, parquet_stream
 
 
-def score_user_stream(spark: SparkSession, source: str, model_dir: str, out: str, files_per_batch: int = 1) -> DataFrame:
+def score_user_stream(spark: SparkSession, source: str, model_dir: str, out: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Score every user now under ``source`` that earlier runs with the same ``out`` have not scored; return all scores.
 
     ``model_dir`` must have a saved ``transform`` and ``model``; nothing is fitted.
@@ -24,7 +24,7 @@ def score_user_stream(spark: SparkSession, source: str, model_dir: str, out: str
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         trees.score(batch, transform, model).write.mode("overwrite").parquet(f"{out}/scores/batch={batch_id}")
 
-    query = (parquet_stream(spark, source, files_per_batch).writeStream.option("checkpointLocation", f"{out}/checkpoint")
+    query = (parquet_stream(spark, source, batch_bytes).writeStream.option("checkpointLocation", f"{out}/checkpoint")
              .foreachBatch(write_batch).trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(f"{out}/scores").select("uid", "probability", "predicted_class")
