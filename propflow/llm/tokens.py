@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import threading
+import time
 from array import array
 from functools import cache
 
@@ -16,6 +18,8 @@ MARKS = ".,;:!?#$%&*"
 LATIN_END = "\u0130"
 # New words after which a Python process forgets those it has not met since the last time it forgot some.
 REMEMBERED_WORDS = 500_000
+# Seconds without a text after which a Python process forgets its encoders, so that later jobs have their memory.
+IDLE_SECONDS = 10.0
 
 
 class _Letters(dict):
@@ -97,9 +101,11 @@ class WordEncoder:
         self.end = b"" if end_id is None else array("I", [end_id]).tobytes()
         self.heads = _Pieces(self.tokenizer, "")
         self.words = _Pieces(self.tokenizer, " ", self.heads)
+        self.used = time.monotonic()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, then the end id, as little-endian unsigned 32-bit numbers."""
+        self.used = time.monotonic()
         for pieces in (self.heads, self.words):
             if len(pieces) > REMEMBERED_WORDS:
                 pieces.forget()
@@ -131,7 +137,18 @@ class WordEncoder:
         return out
 
 
+def _forget_when_idle(encoder: WordEncoder) -> None:
+    while (left := encoder.used + IDLE_SECONDS - time.monotonic()) > 0:
+        time.sleep(left)
+    word_encoder.cache_clear()
+    for pieces in (encoder.heads, encoder.words):
+        pieces.clear()
+        pieces.earlier.clear()
+
+
 @cache
 def word_encoder(file: str, end_id: int) -> WordEncoder:
-    """One encoder per Python process, so that later tasks know the words of earlier ones."""
-    return WordEncoder(file, end_id)
+    """One encoder per Python process, so that later tasks know the words of earlier ones, until it is idle."""
+    encoder = WordEncoder(file, end_id)
+    threading.Thread(target=_forget_when_idle, args=(encoder,), daemon=True).start()
+    return encoder
