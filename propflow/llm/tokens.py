@@ -12,12 +12,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from propflow.llm.arrays import ranges
+
 # Marks that a pre-tokenizer always cuts from a letter before them, and keeps together.
 MARKS = ".,;:!?#$%&*"
 # Letters before this one go to the model one by one as they are.
 LATIN_END = "\u0130"
 # New words after which a Python process forgets those it has not met since the last time it forgot some.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
+# Pieces up to this length are remembered even if they are joined from others, as with "the,".
+SHORT_PIECE = 6
+# Ids of texts that are joined at once.
+JOINED_IDS = 1 << 20
 # Seconds without a text after which a Python process forgets its encoders, so that later jobs have their memory.
 IDLE_SECONDS = 10.0
 
@@ -68,16 +74,28 @@ class _Pieces(dict):
             return None  # the space before it belongs to a longer run
         if self.plain and piece.isalpha() and (piece.isascii() or max(piece) < LATIN_END):
             return array("I", [t.id for t in self.model.tokenize(self.mark + piece.translate(self.letters))]).tobytes()
+        return self.whole(self.space + piece)
+
+    def _joined(self, piece: str) -> bytes | None:
+        """The ids of a word with marks after it, or of lines, from those of their parts; None for other pieces."""
+        if piece.isalpha() or not piece or self.space and piece[0].isspace():
+            return None
         word = piece.rstrip(MARKS)
         if len(word) < len(piece) and word[-1:].isalpha():
             return self[word] + self.heads[piece[len(word) :]]
-        lines = piece.split("\n")
-        if len(lines) > 1 and all(x and not x[0].isspace() and not x[-1].isspace() for x in lines):
-            return self.heads["\n"].join([self[lines[0]], *(self.heads[x] for x in lines[1:])])
-        return self.whole(self.space + piece)
+        if "\n" in piece:
+            lines = piece.split("\n")
+            if all(x and not x[0].isspace() and not x[-1].isspace() for x in lines):
+                return self.heads["\n"].join([self[lines[0]], *(self.heads[x] for x in lines[1:])])
+        return None
 
     def __missing__(self, piece: str) -> bytes | None:
-        ids = self.earlier[piece] if piece in self.earlier else self._ids(piece)
+        if piece in self.earlier:
+            ids = self.earlier[piece]
+        elif (ids := self._joined(piece)) is None:
+            ids = self._ids(piece)
+        elif len(piece) > SHORT_PIECE:
+            return ids
         if len(piece) < 60:
             self[piece] = ids
         return ids
@@ -118,7 +136,7 @@ class WordEncoder:
         self.words.learn([w for w in distinct if w not in self.words])
         ids = list(map(self.words.__getitem__, distinct))
         # Each text is the first word without a space, the others with one, and the end; all are numbers of entries.
-        first, order = words.offsets.to_numpy(), coded.indices.to_numpy().astype(np.int64)
+        first, order = words.offsets.to_numpy(), coded.indices.to_numpy().astype(np.int32)
         order[first[:-1]] = len(ids) + np.arange(len(texts))
         order = np.insert(order, first[1:], len(ids) + len(texts))
         ids += [self.heads[t.partition(" ")[0]] for t in texts]
@@ -127,13 +145,20 @@ class WordEncoder:
         odd = np.array([x is None for x in ids])
         whole = np.flatnonzero(np.add.reduceat(odd[order], bounds[:-1]))
         sizes = np.array([len(x or b"") for x in ids]) // 4
-        table, starts, counts = np.frombuffer(b"".join(filter(None, ids)), np.uint32), (np.cumsum(sizes) - sizes)[order], sizes[order]
-        after = np.append(0, np.cumsum(counts))
-        joined = table[np.repeat(starts - after[:-1], counts) + np.arange(after[-1])].tobytes()
-        ends = (4 * after[bounds]).tolist()
-        out = [joined[lo:hi] for lo, hi in zip(ends, ends[1:])]
+        table, starts = np.frombuffer(b"".join(filter(None, ids)), np.uint32), np.cumsum(sizes) - sizes
+        del words, coded, distinct, ids, odd
+        out: list[bytes] = []
+        for lo, hi in ranges(np.append(0, np.cumsum(np.add.reduceat(sizes[order], bounds[:-1]))), JOINED_IDS):
+            own = order[bounds[lo] : bounds[hi]]
+            counts = sizes[own]
+            after = np.append(0, np.cumsum(counts))
+            joined = table[np.repeat(starts[own] - after[:-1], counts) + np.arange(after[-1])].tobytes()
+            ends = (4 * after[bounds[lo : hi + 1] - bounds[lo]]).tolist()
+            out += [joined[a:b] for a, b in zip(ends, ends[1:])]
         for i in whole:
             out[i] = self.heads.whole(texts[i]) + self.end
+        del table, order
+        pa.default_memory_pool().release_unused()  # Arrow keeps freed memory, which other processes need
         return out
 
 
