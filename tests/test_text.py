@@ -56,3 +56,15 @@ def test_segmentation_takes_the_longest_word(spark, most_bits):
     got = segment_texts(spark, df, "doc_id", "text", lexicon(df, "text"), most_bits).collect()
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
     assert segment_texts(spark, df.limit(0), "doc_id", "text", lexicon(df.limit(0), "text"), most_bits).count() == 0
+
+
+def test_longer_words_are_looked_up_only_where_one_begins(spark, monkeypatch):
+    from propflow.operators import segmentation as S
+
+    words = spark.createDataFrame([("w" * n,) for n in range(2, 60)], "word string")
+    filters = [(S.word_filter(w, 1 << 16), 1 << 16) for w in (words, S.word_stems(words))]
+    looked_up, place = [], S._place
+    monkeypatch.setattr(S, "_place", lambda h, *rest: looked_up.append(len(h)) or place(h, *rest))
+    text = "xy" * 5000 + "w" * 50
+    best = S.longest_matches([text], [[]], list(range(2, 60)), *filters)
+    assert best[10000] == 50 and sum(looked_up) < 10 * len(text)
