@@ -25,6 +25,8 @@ BATCH_ROWS = 128
 # More workers than this would make the exchange of states dearer than the training.
 MOST_WORKERS, ROWS_PER_WORKER = 128, 50_000
 CHUNK = 1 << 16
+# Weights that an Adam step changes at once, few enough to stay in a core's cache.
+STEP_VALUES = 1 << 13
 WIDE_L2 = 1e-4
 
 
@@ -61,12 +63,12 @@ class Design:
     dropout: float = 0.0
 
 
-def _sum_rows(ids: np.ndarray, grad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The gradient of each embedding row that a batch uses."""
-    rows, at = np.unique(ids, return_inverse=True)
-    out = np.zeros((len(rows), grad.shape[1]), grad.dtype)
-    np.add.at(out, at.ravel(), grad)
-    return rows, out
+def _sum_rows(ids: np.ndarray, grad: np.ndarray, place: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The gradient of each embedding row that a batch uses; ``place`` has each id's row of ``grad`` if they are not in step."""
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    at = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    return ids[at], np.add.reduceat(grad[order if place is None else place[order]], at)
 
 
 def _interactions(x: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -213,17 +215,18 @@ class Network:
         parts, used, n_seq, n_codes = np.split(dv, np.cumsum(self.widths)[:-1], axis=1), {}, len(self.inputs.sequences), len(self.inputs.codes)
 
         def spread(column: int, grad: np.ndarray) -> None:
-            """Add the gradient of every position of a token column."""
+            """Add the gradient of a token column, by position or the same for all positions of a user."""
             family, length = self.inputs.sequences[column]
             used.setdefault(family, []).append((self._ids(x, column).ravel(), (grad / length).reshape(-1, grad.shape[-1])))
 
         for i, part in enumerate(parts[:n_seq]):
-            spread(i, np.repeat(part[:, None], self.inputs.sequences[i][1], axis=1))
+            spread(i, part)
         for (a, b), part in zip(self.inputs.aligned, parts[n_seq + n_codes : -1]):
             spread(a, part[:, None] * self._embedded(p, x, b))
             spread(b, part[:, None] * self._embedded(p, x, a))
         for family, uses in used.items():
-            g[f"family:{family}"] = _sum_rows(*(np.concatenate(u) for u in zip(*uses)))
+            times = np.concatenate([np.full(len(grad), len(ids) // len(grad)) for ids, grad in uses])
+            g[f"family:{family}"] = _sum_rows(*(np.concatenate(u) for u in zip(*uses)), np.repeat(np.arange(len(times)), times))
         for i, part in enumerate(parts[n_seq : n_seq + n_codes]):
             g[f"code:{i}"] = _sum_rows(x["codes"][:, i], part)
         return self.loss(prob, x["labels"]) / n, g
@@ -247,11 +250,18 @@ class Network:
 
 def _step(p: dict, first: dict, second: dict, g: dict, step: int, rate: float) -> None:
     """One Adam step in place; of embedding tables only the rows that the batch used change."""
+    def move(w: np.ndarray, m: np.ndarray, s: np.ndarray, at: np.ndarray | slice, grad: np.ndarray) -> None:
+        m[at] = mean = 0.9 * m[at] + 0.1 * grad
+        s[at] = square = 0.999 * s[at] + 0.001 * grad * grad
+        w[at] -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-7)
+
     for k, grad in g.items():
-        at, grad = grad if isinstance(grad, tuple) else (slice(None), grad)
-        first[k][at] = m = 0.9 * first[k][at] + 0.1 * grad
-        second[k][at] = s = 0.999 * second[k][at] + 0.001 * grad * grad
-        p[k][at] -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-7)
+        if isinstance(grad, tuple):
+            move(p[k], first[k], second[k], *grad)
+            continue
+        flat = [x.reshape(-1) for x in (p[k], first[k], second[k], grad)]
+        for i in range(0, grad.size, STEP_VALUES):
+            move(*flat[:3], slice(i, i + STEP_VALUES), flat[3][i : i + STEP_VALUES])
 
 
 def _flat(*states: dict) -> np.ndarray:

@@ -102,3 +102,11 @@ def test_saved_network_scores_alike(spark):
     assert all(0 <= p <= 1 for p in tuple(P.score_with_network(spark, changed, out).first())[1:])
     with pytest.raises(AnalysisException):
         P.score_with_network(spark, data_dir("odd"), work_path(spark, "absent"))
+
+
+def test_gradient_rows_are_summed_without_a_copy_per_position():
+    from propflow.operators.networks import _sum_rows
+
+    ids, grad = np.array([3, 1, 3, 3, 0, 1]), np.array([[1.0, 2.0], [10.0, 20.0]])
+    rows, sums = _sum_rows(ids, grad, np.repeat([0, 1], 3))
+    assert rows.tolist() == [0, 1, 3] and sums.tolist() == [[10, 20], [11, 22], [12, 24]]
