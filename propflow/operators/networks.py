@@ -26,7 +26,10 @@ BATCH_ROWS = 128
 MOST_WORKERS, ROWS_PER_WORKER = 128, 50_000
 CHUNK = 1 << 16
 # Weights that an Adam step changes at once, few enough to stay in a core's cache.
-STEP_VALUES = 1 << 13
+STEP_VALUES = 1 << 14
+# Every so many steps, Adam's averages below this size become 0.  Those of units no longer in use would shrink to subnormal
+# numbers, which processors are slow to compute with.
+CLEARED_STEPS, LEAST_AVERAGE = 128, 1e-25
 WIDE_L2 = 1e-4
 
 
@@ -250,18 +253,35 @@ class Network:
 
 def _step(p: dict, first: dict, second: dict, g: dict, step: int, rate: float) -> None:
     """One Adam step in place; of embedding tables only the rows that the batch used change."""
-    def move(w: np.ndarray, m: np.ndarray, s: np.ndarray, at: np.ndarray | slice, grad: np.ndarray) -> None:
-        m[at] = mean = 0.9 * m[at] + 0.1 * grad
-        s[at] = square = 0.999 * s[at] + 0.001 * grad * grad
-        w[at] -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-7)
+    def move(w: np.ndarray, m: np.ndarray, s: np.ndarray, grad: np.ndarray) -> None:
+        m *= 0.9
+        m += 0.1 * grad
+        square = 0.001 * grad
+        square *= grad
+        s *= 0.999
+        s += square
+        change, size = m / (1 - 0.9**step), s / (1 - 0.999**step)
+        change *= rate
+        np.sqrt(size, out=size)
+        size += 1e-7
+        change /= size
+        w -= change
+        if step % CLEARED_STEPS == 0:
+            for x in (m, s):
+                x[np.abs(x) < LEAST_AVERAGE] = 0
 
     for k, grad in g.items():
+        state = p[k], first[k], second[k]
         if isinstance(grad, tuple):
-            move(p[k], first[k], second[k], *grad)
+            rows, grad = grad
+            used = [x[rows] for x in state]
+            move(*used, grad)
+            for x, new in zip(state, used):
+                x[rows] = new
             continue
-        flat = [x.reshape(-1) for x in (p[k], first[k], second[k], grad)]
+        flat = [x.reshape(-1) for x in (*state, grad)]
         for i in range(0, grad.size, STEP_VALUES):
-            move(*flat[:3], slice(i, i + STEP_VALUES), flat[3][i : i + STEP_VALUES])
+            move(*(x[i : i + STEP_VALUES] for x in flat))
 
 
 def _flat(*states: dict) -> np.ndarray:

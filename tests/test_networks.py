@@ -110,3 +110,10 @@ def test_gradient_rows_are_summed_without_a_copy_per_position():
     ids, grad = np.array([3, 1, 3, 3, 0, 1]), np.array([[1.0, 2.0], [10.0, 20.0]])
     rows, sums = _sum_rows(ids, grad, np.repeat([0, 1], 3))
     assert rows.tolist() == [0, 1, 3] and sums.tolist() == [[10, 20], [11, 22], [12, 24]]
+
+
+def test_averages_of_unused_units_do_not_become_subnormal():
+    weights, first, second = ({"w": np.full(4, x, np.float32)} for x in (0.5, 1e-3, 1e-6))
+    for step in range(1, 1001):
+        N._step(weights, first, second, {"w": np.zeros(4, np.float32)}, step, 0.002)
+    assert not first["w"].any() and np.all(second["w"] > 1e-7)
