@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import norm_label
+from ..session import one_per_key
 from ..spec import FUNNEL_STAGES
 from .behaviour import attribute_conversions
 
@@ -16,7 +17,7 @@ def campaign_performance(touch_log: DataFrame, conversions: DataFrame, lookback_
     A conversion counts for the group of the user's last touch before it; repeated rows of either log count once.
     """
     action = norm_label(F.col("action"))
-    touches = touch_log.select("touch_id", "channel", "product_code", "uid", action.alias("action")).dropDuplicates(["touch_id"])
+    touches = one_per_key(touch_log.select("touch_id", "channel", "product_code", "uid", action.alias("action")), "touch_id")
     reached = touches.groupBy("channel", "product_code").agg(
         F.count("*").alias("touches"), F.count_distinct("uid").alias("users"), F.count_if(F.col("action") == "send").alias("sends"), F.count_if(F.col("action") == "click").alias("clicks"))
     amount = F.max(F.coalesce(F.nanvl("amount", F.lit(0.0)), F.lit(0.0))).alias("amount")

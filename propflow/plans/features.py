@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import features as FE
 from ..operators import prep
 from ..functions.text import normalize_host
+from ..session import one_per_key
 from ..sources.tables import Tables
 from ..spec import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, SNAPSHOT_TOKEN_COLUMNS
 
@@ -112,9 +113,8 @@ def approx_category_cardinalities(spark: SparkSession, folder: str) -> DataFrame
 
 def approx_host_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Exact visits and approximate distinct users per normalised host over the whole visit log."""
-    visits = (Tables(spark, folder).host_visits
-              .select("visit_id", "uid", normalize_host(F.col("host")).alias("host"))
-              .dropDuplicates(["visit_id"]))
+    visits = one_per_key(Tables(spark, folder).host_visits
+                         .select("visit_id", "uid", normalize_host(F.col("host")).alias("host")), "visit_id")
     return visits.groupBy("host").agg(F.count(F.lit(1)).alias("visits"),
                                       F.approx_count_distinct("uid", 0.01).cast("double").alias("users"))
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from propflow.operators import features, vocab
+from propflow.operators import features, labelling, vocab
 from propflow.session import checked_broadcast
 
 
@@ -44,3 +44,14 @@ def test_few_rows_of_long_values_are_not_broadcast(spark):
     vectors = spark.range(100).select("id", F.array_repeat(F.lit(1.0), 1000).alias("v"), F.lit(None).cast("string").alias("s"))
     assert hinted(checked_broadcast(vectors)) and not hinted(checked_broadcast(vectors, 500_000))
     assert hinted(checked_broadcast(vectors.select("id"), 500_000)) and hinted(checked_broadcast(vectors.limit(0), 1))
+
+
+def test_visits_are_not_sorted_before_they_meet_their_copies(spark):
+    labels = spark.createDataFrame([("a.com|A", "sport|news")], "content string, category string")
+    domains = spark.createDataFrame([("a.com", "A")], "domain string, site_name string")
+    visits = spark.createDataFrame([(i % 40, f"u{i % 8}", "www.a.com") for i in range(80)], "visit_id long, uid string, host string")
+    found = labelling.category_host_visits(labels, domains, visits)
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    sent = [i for i, line in enumerate(plan) if "hashpartitioning(visit_id" in line]
+    assert len(sent) == 1 and "Aggregate" not in plan[sent[0] + 1] and "Sort" not in plan[sent[0] + 1]
+    assert sorted(map(tuple, found.collect())) == [("news", 40, 8), ("sport", 40, 8)]
