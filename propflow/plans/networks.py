@@ -42,14 +42,17 @@ def _joined_ids(sequences: DataFrame, lengths: dict[str, int]) -> DataFrame:
 
 
 def _coded(users: DataFrame, sizes: list[int], crosses: bool) -> DataFrame:
-    """Category codes, and with ``crosses`` one-hot slots.  Codes that are negative, missing or unseen in training share the one after the last."""
+    """Category codes, and with ``crosses`` one-hot slots.  Codes that are negative, missing or unseen in training share the one after the last.
+
+    Joins merge this table: the planner judges it by the columns read, not by the slots made of them, and would broadcast it.
+    """
     seen = users.withColumns({c: F.when(F.col(c) < k, F.col(c)) for c, k in zip(CATEGORICAL_COLUMNS, sizes)})
     codes = F.array(*[F.when(F.col(c) >= 0, F.col(c)).otherwise(F.lit(k)).cast("int") for c, k in zip(CATEGORICAL_COLUMNS, sizes)])
     if not crosses:
-        return seen.select("uid", codes.alias("codes"))
+        return seen.select("uid", codes.alias("codes")).hint("merge")
     active, width = features.one_hot_slots(sizes)
     missing = F.transform(active, lambda s: F.coalesce(s, F.lit(width - 1)))
-    return seen.select("uid", codes.alias("codes"), F.concat(missing, F.transform(features.cross_slots(), lambda s: s + width)).alias("slots"))
+    return seen.select("uid", codes.alias("codes"), F.concat(missing, F.transform(features.cross_slots(), lambda s: s + width)).alias("slots")).hint("merge")
 
 
 def with_dated_products(users: DataFrame, snapshot: DataFrame) -> DataFrame:

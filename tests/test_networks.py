@@ -7,6 +7,7 @@ from conftest import data_dir
 from propflow.operators import networks as N
 from propflow.plans import networks as P
 from propflow.session import work_path
+from propflow.spec import CATEGORICAL_COLUMNS
 
 INPUTS = N.Inputs((("a", 2), ("a", 3), ("b", 1)), {"a": (6, 3), "b": (4, 2)}, ((3, 2), (5, 2)), 4, 20)
 ALIGNED = N.Inputs((("a", 2), ("a", 2), ("a", 1), ("b", 1)), INPUTS.families, INPUTS.codes, 4, 20, ((0, 1),))
@@ -117,3 +118,10 @@ def test_averages_of_unused_units_do_not_become_subnormal():
     for step in range(1, 1001):
         N._step(weights, first, second, {"w": np.zeros(4, np.float32)}, step, 0.002)
     assert not first["w"].any() and np.all(second["w"] > 1e-7)
+
+
+@pytest.mark.parametrize("crosses", [False, True])
+def test_codes_of_all_users_are_not_broadcast(spark, crosses):
+    users = spark.range(5).select(F.col("id").cast("string").alias("uid"), *[F.lit(1).alias(c) for c in CATEGORICAL_COLUMNS])
+    joined = users.select("uid").join(P._coded(users, [3] * len(CATEGORICAL_COLUMNS), crosses), "uid")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString() and joined.count() == 5
